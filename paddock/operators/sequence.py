@@ -1,0 +1,194 @@
+"""Trailing-row frames over ordered groups that may be very large.
+
+``Window.partitionBy(group)`` sends every row of a group to one task.  That is
+right for bounded groups (a driver's starts) but not for a group whose size
+grows with the data: a team that enters every race of every series, or all
+events of one season.  This operator computes, for every row, aggregates over
+the rows that come strictly before it in its group, without ever putting a
+whole group in one task:
+
+1. ``repartitionByRange`` on (group, order) splits the rows into contiguous,
+   similar-sized ranges; a hot group simply spans many ranges.  The ranged data
+   is checkpointed to the session's shared checkpoint folder, so the two passes
+   below read the very same partitions even if executors are lost.
+2. A summary pass emits one row per partition: its first and last group, how
+   many counted rows of the last group it holds, and the last ``n`` values of
+   that group.  That is at most one small row per partition.
+3. The carry into each partition (the running count and the last ``n`` values
+   of the group that continues into it) is a prefix over those partition
+   summaries, bounded by the number of partitions.
+4. A second pass computes every row's values inside its partition with
+   vectorised numpy, starting from the carry.
+
+Rows with ``flag`` false are looked up but not counted, which turns the frame
+into an as-of lookup ("the last ``n`` counted rows before this point").
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_KEY = "_seq_group"
+_PID = "_seq_pid"
+_FLAG = "_seq_flag"
+_VALUE = "_seq_value"
+
+
+def _summary_schema() -> T.StructType:
+    return T.StructType([
+        T.StructField("pid", T.IntegerType()),
+        T.StructField("first_key", T.StringType()),
+        T.StructField("last_key", T.StringType()),
+        T.StructField("last_count", T.LongType()),
+        T.StructField("last_tail", T.ArrayType(T.DoubleType())),
+    ])
+
+
+def _last_run_start(keys: np.ndarray) -> int:
+    """Index where the trailing run of equal keys begins (keys are sorted)."""
+    differs = np.flatnonzero(keys != keys[-1])
+    return int(differs[-1]) + 1 if differs.size else 0
+
+
+def _summarise(n: int):
+    def run(batches):
+        pid = first_key = last_key = None
+        count, tail = 0, []
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pid = int(pdf[_PID].iat[0])
+            keys = pdf[_KEY].to_numpy(dtype=object)
+            flags = pdf[_FLAG].to_numpy(dtype=bool)
+            values = pdf[_VALUE].to_numpy(dtype=float)
+            if first_key is None:
+                first_key = keys[0]
+            ls = _last_run_start(keys)
+            run_values = values[ls:][flags[ls:]].tolist()
+            if ls == 0 and keys[0] == last_key:
+                count += int(flags.sum())
+                tail = (tail + run_values)[-n:]
+            else:
+                count = int(flags[ls:].sum())
+                tail = run_values[-n:]
+            last_key = keys[-1]
+        if pid is not None:
+            yield pd.DataFrame({
+                "pid": [pid], "first_key": [first_key], "last_key": [last_key],
+                "last_count": [count], "last_tail": [tail],
+            })
+    return run
+
+
+def _carries(summaries: list, n: int) -> dict:
+    """Prefix over partition summaries: what each partition's first group inherits.
+
+    Runs over one small row per partition, never over data rows.
+    """
+    carry = {}
+    key, count, tail = None, 0, []
+    for s in sorted(summaries, key=lambda r: r["pid"]):
+        s_tail = list(s["last_tail"] or [])
+        if key is not None and s["first_key"] == key:
+            carry[s["pid"]] = (key, count, list(tail))
+        if s["first_key"] == s["last_key"] and s["last_key"] == key:
+            count += s["last_count"]
+            tail = (tail + s_tail)[-n:]
+        else:
+            key, count, tail = s["last_key"], s["last_count"], s_tail[-n:]
+    return carry
+
+
+def _compute(n: int, carry: dict, out: str, count_out: str | None, keep: list[str]):
+    def run(batches):
+        key, count, tail = None, 0, []
+        started = False
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if not started:
+                key, count, tail = carry.get(int(pdf[_PID].iat[0]), (None, 0, []))
+                started = True
+            keys = pdf[_KEY].to_numpy(dtype=object)
+            flags = pdf[_FLAG].to_numpy(dtype=bool)
+            values = pdf[_VALUE].to_numpy(dtype=float)
+            # The carried tail goes in front as counted rows of the carried group.
+            t = len(tail)
+            all_keys = np.concatenate([np.array([key] * t, dtype=object), keys])
+            all_flags = np.concatenate([np.ones(t, dtype=bool), flags])
+            all_values = np.concatenate([np.asarray(tail, dtype=float), values])
+            size = len(all_keys)
+            continues = key is not None and all_keys[0] == key
+            new_group = np.ones(size, dtype=bool)
+            new_group[1:] = all_keys[1:] != all_keys[:-1]
+            group_start = np.maximum.accumulate(np.where(new_group, np.arange(size), 0))
+            flagged_before = np.cumsum(all_flags) - all_flags
+            start_flagged = flagged_before[group_start]
+            flagged_values = all_values[all_flags]
+            total = np.zeros(size)
+            have = np.zeros(size, dtype=bool)
+            for k in range(n, 0, -1):  # oldest first, the order a rows frame sums in
+                idx = flagged_before - k
+                ok = idx >= start_flagged
+                if ok.any():
+                    v = np.where(ok, flagged_values[np.clip(idx, 0, None)], 0.0)
+                    total = np.where(ok, np.where(have, total + v, v), total)
+                    have |= ok
+            before = flagged_before - start_flagged
+            if continues:
+                before = np.where(group_start == 0, before + (count - t), before)
+            res = pdf[keep].copy()
+            res[out] = np.where(have, total, np.nan)[t:]
+            if count_out is not None:
+                res[count_out] = before[t:].astype("int64")
+            # What the batch's last group carries into the next batch.
+            ls = int(group_start[-1])
+            run_flags = all_flags[ls:]
+            if ls == 0 and continues:
+                count = count - t + int(run_flags.sum())
+            else:
+                count = int(run_flags.sum())
+            tail = all_values[ls:][run_flags].tolist()[-n:]
+            key = all_keys[-1]
+            yield res
+    return run
+
+
+def preceding_sum(df: DataFrame, group: list[str], order: list[str], value: str, n: int,
+                  out: str, flag: str | None = None, count_out: str | None = None,
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the up to ``n`` counted rows strictly
+    before each row within its group, in ``order`` (null when there are none).
+
+    ``flag`` names a boolean column; rows where it is false are not counted
+    (default: every row counts).  ``count_out`` adds the number of counted rows
+    before each row in its group (the full count, not capped at ``n``).
+    """
+    if n < 1:
+        raise ValueError("the frame must hold at least one row")
+    spark = df.sparkSession
+    if partitions is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keep = list(df.columns)
+    prepared = df.withColumns({
+        _KEY: F.to_json(F.struct(*[F.col(c) for c in group])),
+        _FLAG: F.lit(True) if flag is None else F.coalesce(F.col(flag), F.lit(False)),
+        _VALUE: F.col(value).cast("double"),
+    })
+    sort_cols = [F.col(c).asc_nulls_first() for c in group + order]
+    ranged = prepared.repartitionByRange(partitions, *sort_cols).sortWithinPartitions(*sort_cols)
+    ranged = ranged.checkpoint(eager=True).withColumn(_PID, F.spark_partition_id())
+
+    summaries = [r.asDict() for r in
+                 ranged.select(_PID, _KEY, _FLAG, _VALUE)
+                 .mapInPandas(_summarise(n), _summary_schema()).collect()]
+    carry = _carries(summaries, n)
+
+    fields = list(df.schema.fields) + [T.StructField(out, T.DoubleType())]
+    if count_out is not None:
+        fields.append(T.StructField(count_out, T.LongType()))
+    return ranged.mapInPandas(_compute(n, carry, out, count_out, keep), T.StructType(fields))

@@ -1,0 +1,58 @@
+"""The range-split trailing frame must equal a plain window, whatever the skew."""
+
+import random
+
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from paddock.operators import sequence
+
+
+def _rows(seed, n_rows):
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(n_rows):
+        # one group holds most rows; a few small groups; a null group
+        g = "hot" if rnd.random() < 0.6 else rnd.choice(["a", "b", "c", None])
+        rows.append((g, rnd.randint(0, 50), i, float(rnd.choice([0, 1, 2.5, 25])),
+                     rnd.random() < 0.7))
+    return rows
+
+
+def _check(spark, rows, partitions):
+    df = spark.createDataFrame(rows, "g string, o int, tie int, v double, f boolean")
+    got = sequence.preceding_sum(df, ["g"], ["o", "tie"], "v", 3, "s", flag="f",
+                                 count_out="c", partitions=partitions)
+    w = Window.partitionBy("g").orderBy("o", "tie")
+    # Expected, the slow way: counted rows before each row, last three of them.
+    counted = df.withColumn("fv", F.when(F.col("f"), F.col("v")))
+    exp = counted.withColumns({
+        "c": F.coalesce(F.sum(F.col("f").cast("long")).over(
+            w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        "vals": F.collect_list("fv").over(w.rowsBetween(Window.unboundedPreceding, -1)),
+    }).withColumn("s", F.aggregate(
+        F.slice("vals", F.greatest(F.size("vals") - 2, F.lit(1)), 3),
+        F.lit(None).cast("double"),
+        lambda acc, x: F.when(acc.isNull(), x).otherwise(acc + x)))
+    key = ["g", "o", "tie"]
+    a = sorted((tuple(r) for r in got.select(*key, "s", "c").collect()), key=repr)
+    b = sorted((tuple(r) for r in exp.select(*key, "s", "c").collect()), key=repr)
+    assert a == b
+
+
+def test_matches_window_hot_group(spark):
+    _check(spark, _rows(1, 3000), partitions=13)
+
+
+def test_matches_window_tiny_partitions(spark):
+    _check(spark, _rows(2, 200), partitions=64)
+
+
+def test_all_rows_counted_gives_row_number(spark):
+    df = spark.createDataFrame([("x", i) for i in range(500)] + [("y", i) for i in range(7)],
+                               "g string, o int")
+    got = sequence.preceding_sum(df.withColumn("v", F.lit(1.0)), ["g"], ["o"], "v", 1, "s",
+                                 count_out="c", partitions=9)
+    rows = got.collect()
+    assert all(r.c == r.o for r in rows)
+    assert all((r.s is None) == (r.o == 0) for r in rows)
