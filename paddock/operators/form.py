@@ -143,3 +143,86 @@ def latest_driver_form(marked_features: DataFrame) -> DataFrame:
     # A real driver coded '0' would already have its marked row; keep one row per code.
     unknown = unknown.join(known.select("driverId"), on="driverId", how="left_anti")
     return known.unionByName(unknown)
+
+
+# --- Reference SQL (DuckDB) -------------------------------------------------
+
+
+def _features_cte() -> str:
+    from paddock.operators.ingest import RESULTS_CTE_SQL
+    return f"""{RESULTS_CTE_SQL},
+driver_rows AS (
+  SELECT *,
+    CASE WHEN position = 1 THEN 1 ELSE 0 END AS is_winner,
+    grid - position AS positions_gained,
+    CASE WHEN driverId IS NOT NULL THEN SUM(points) OVER prev3 END AS dfp,
+    CASE WHEN driverId IS NOT NULL THEN AVG(position) OVER prev3 END AS dfpos,
+    CASE WHEN driverId IS NOT NULL THEN AVG(grid - position) OVER prev3 END AS apg,
+    ROW_NUMBER() OVER starts AS start_no,
+    COUNT(*) OVER (PARTITION BY driverId) AS start_count
+  FROM results
+  WINDOW starts AS (PARTITION BY driverId ORDER BY season, round, grid NULLS FIRST,
+                    position NULLS FIRST, points NULLS FIRST, status NULLS FIRST),
+         prev3 AS (starts ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+),
+team_points AS (
+  SELECT season, round, constructorId, SUM(points) AS points
+  FROM results WHERE constructorId IS NOT NULL GROUP BY season, round, constructorId
+),
+team_form AS (
+  SELECT *, SUM(points) OVER (PARTITION BY constructorId ORDER BY season, round
+                              ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS cfp
+  FROM team_points
+),
+features AS (
+  SELECT d.season, d.round, COALESCE(d.circuitId, '0') AS circuitId,
+         COALESCE(d.raceName, '0') AS raceName, d.date, COALESCE(d.driverId, '0') AS driverId,
+         COALESCE(d.constructorId, '0') AS constructorId, d.grid, d.position, d.points,
+         COALESCE(d.status, '0') AS status, d.is_winner, d.positions_gained,
+         COALESCE(d.dfp, 0.0) AS driver_form_points, COALESCE(d.dfpos, 0.0) AS driver_form_position,
+         COALESCE(d.apg, 0.0) AS avg_positions_gained, COALESCE(t.cfp, 0.0) AS constructor_form_points,
+         d.driverId IS NOT NULL AND d.start_no = d.start_count AS is_latest_start,
+         d.driverId IS NULL AS no_code
+  FROM driver_rows d
+  LEFT JOIN team_form t
+    ON d.season = t.season AND d.round = t.round AND d.constructorId = t.constructorId
+)"""
+
+
+FEATURES_CTE_SQL = _features_cte()
+
+BUILD_FEATURES_SQL = f"""WITH {FEATURES_CTE_SQL}
+SELECT season, round, circuitId, raceName, date, driverId, constructorId, grid, position, points,
+       status, is_winner, positions_gained, driver_form_points, driver_form_position,
+       avg_positions_gained, constructor_form_points
+FROM features"""
+
+DRIVER_FORM_SQL = f"""WITH {FEATURES_CTE_SQL}
+SELECT season, round, driverId, grid, position, dfp AS driver_form_points,
+       dfpos AS driver_form_position, apg AS avg_positions_gained
+FROM driver_rows"""
+
+CONSTRUCTOR_RACE_POINTS_SQL = f"""WITH {FEATURES_CTE_SQL}
+SELECT season, round, constructorId, points FROM team_points"""
+
+CONSTRUCTOR_FORM_SQL = f"""WITH {FEATURES_CTE_SQL}
+SELECT season, round, constructorId, points, cfp AS constructor_form_points FROM team_form"""
+
+SNAPSHOT_CTE_SQL = f"""{FEATURES_CTE_SQL},
+snapshot AS (
+  SELECT driverId, season, round, constructorId, driver_form_points, driver_form_position,
+         avg_positions_gained, constructor_form_points
+  FROM features WHERE is_latest_start
+  UNION ALL
+  SELECT driverId, season, round, constructorId, driver_form_points, driver_form_position,
+         avg_positions_gained, constructor_form_points
+  FROM (SELECT *, ROW_NUMBER() OVER (
+          ORDER BY season DESC, round DESC, grid DESC, position DESC, points DESC, status DESC,
+                   driver_form_points DESC, driver_form_position DESC, avg_positions_gained DESC,
+                   constructor_form_points DESC, constructorId DESC) AS newest
+        FROM features WHERE no_code) u
+  WHERE newest = 1
+)"""
+
+LATEST_DRIVER_FORM_SQL = f"""WITH {SNAPSHOT_CTE_SQL}
+SELECT * FROM snapshot"""

@@ -105,3 +105,55 @@ def ingest_results(schedule: DataFrame, race_results: DataFrame,
 
 def empty_results(spark) -> DataFrame:
     return spark.createDataFrame([], schemas.RESULTS)
+
+
+# --- Reference SQL (DuckDB) -------------------------------------------------
+# Independent statements of what the ingest returns, over the landed tables
+# registered as views under their own names.  Tests compare the Spark jobs with
+# them.
+
+
+def sql_int(c: str) -> str:
+    """DuckDB form of the lenient integer parse."""
+    return (f"COALESCE(CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+(\\.[0-9]+)?') "
+            f"THEN TRY_CAST(regexp_extract({c}, '^[+-]?[0-9]+') AS INTEGER) END, 0)")
+
+
+def sql_double(c: str) -> str:
+    """DuckDB form of the lenient double parse."""
+    return (f"COALESCE(CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+(\\.[0-9]+)?') "
+            f"THEN TRY_CAST({c} AS DOUBLE) END, 0.0)")
+
+
+RESULTS_CTE_SQL = f"""
+kept_events AS (
+  SELECT season, RoundNumber, EventName, Location,
+         CAST(timezone('UTC', EventDate) AS DATE) AS event_day
+  FROM event_schedule
+  WHERE EventFormat = 'conventional' AND season BETWEEN 2018 AND 2025
+),
+results AS (
+  SELECT r.season, r.RoundNumber AS round, e.Location AS circuitId, e.EventName AS raceName,
+         e.event_day AS date, r.Abbreviation AS driverId, r.TeamName AS constructorId,
+         {sql_int('r.GridPosition')} AS grid, {sql_int('r.Position')} AS position,
+         {sql_double('r.Points')} AS points, r.Status AS status, r.landed_at
+  FROM race_results r
+  JOIN kept_events e ON r.season = e.season AND r.RoundNumber = e.RoundNumber
+)"""
+
+INGEST_RESULTS_SQL = f"""WITH {RESULTS_CTE_SQL}
+SELECT season, round, circuitId, raceName, date, driverId, constructorId, grid, position,
+       points, status
+FROM results"""
+
+CONVENTIONAL_EVENTS_SQL = """
+SELECT season, RoundNumber AS round, EventName AS raceName, Location AS circuitId,
+       CAST(timezone('UTC', EventDate) AS DATE) AS date
+FROM event_schedule
+WHERE EventFormat = 'conventional' AND season BETWEEN 2018 AND 2025"""
+
+COERCE_RESULT_NUMBERS_SQL = f"""
+SELECT season, RoundNumber AS round, Abbreviation AS driverId, GridPosition, Position, Points,
+       {sql_int('GridPosition')} AS grid, {sql_int('Position')} AS position,
+       {sql_double('Points')} AS points
+FROM race_results"""

@@ -45,6 +45,7 @@ def _summary_schema() -> T.StructType:
         T.StructField("last_key", T.StringType()),
         T.StructField("last_count", T.LongType()),
         T.StructField("last_tail", T.ArrayType(T.DoubleType())),
+        T.StructField("last_total", T.DoubleType()),
     ])
 
 
@@ -57,7 +58,7 @@ def _last_run_start(keys: np.ndarray) -> int:
 def _summarise(n: int):
     def run(batches):
         pid = first_key = last_key = None
-        count, tail = 0, []
+        count, tail, total = 0, [], 0.0
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -72,14 +73,16 @@ def _summarise(n: int):
             if ls == 0 and keys[0] == last_key:
                 count += int(flags.sum())
                 tail = (tail + run_values)[-n:]
+                total += float(np.sum(run_values))
             else:
                 count = int(flags[ls:].sum())
                 tail = run_values[-n:]
+                total = float(np.sum(run_values))
             last_key = keys[-1]
         if pid is not None:
             yield pd.DataFrame({
                 "pid": [pid], "first_key": [first_key], "last_key": [last_key],
-                "last_count": [count], "last_tail": [tail],
+                "last_count": [count], "last_tail": [tail], "last_total": [total],
             })
     return run
 
@@ -90,28 +93,32 @@ def _carries(summaries: list, n: int) -> dict:
     Runs over one small row per partition, never over data rows.
     """
     carry = {}
-    key, count, tail = None, 0, []
+    key, count, tail, total = None, 0, [], 0.0
     for s in sorted(summaries, key=lambda r: r["pid"]):
         s_tail = list(s["last_tail"] or [])
         if key is not None and s["first_key"] == key:
-            carry[s["pid"]] = (key, count, list(tail))
+            carry[s["pid"]] = (key, count, list(tail), total)
         if s["first_key"] == s["last_key"] and s["last_key"] == key:
             count += s["last_count"]
             tail = (tail + s_tail)[-n:]
+            total += s["last_total"]
         else:
             key, count, tail = s["last_key"], s["last_count"], s_tail[-n:]
+            total = s["last_total"]
     return carry
 
 
-def _compute(n: int, carry: dict, out: str, count_out: str | None, keep: list[str]):
+def _compute(n: int, carry: dict, out: str, count_out: str | None, total_out: str | None,
+             keep: list[str]):
     def run(batches):
-        key, count, tail = None, 0, []
+        key, count, tail, total_before = None, 0, [], 0.0
         started = False
         for pdf in batches:
             if pdf.empty:
                 continue
             if not started:
-                key, count, tail = carry.get(int(pdf[_PID].iat[0]), (None, 0, []))
+                key, count, tail, total_before = carry.get(
+                    int(pdf[_PID].iat[0]), (None, 0, [], 0.0))
                 started = True
             keys = pdf[_KEY].to_numpy(dtype=object)
             flags = pdf[_FLAG].to_numpy(dtype=bool)
@@ -139,19 +146,28 @@ def _compute(n: int, carry: dict, out: str, count_out: str | None, keep: list[st
                     total = np.where(ok, np.where(have, total + v, v), total)
                     have |= ok
             before = flagged_before - start_flagged
+            running = np.concatenate([[0.0], np.cumsum(flagged_values)])
+            sums_before = running[flagged_before] - running[start_flagged]
             if continues:
                 before = np.where(group_start == 0, before + (count - t), before)
+                carried = total_before - float(np.sum(tail))
+                sums_before = np.where(group_start == 0, sums_before + carried, sums_before)
             res = pdf[keep].copy()
             res[out] = np.where(have, total, np.nan)[t:]
             if count_out is not None:
                 res[count_out] = before[t:].astype("int64")
+            if total_out is not None:
+                res[total_out] = sums_before[t:]
             # What the batch's last group carries into the next batch.
             ls = int(group_start[-1])
             run_flags = all_flags[ls:]
+            run_total = float(np.sum(all_values[ls:][run_flags]))
             if ls == 0 and continues:
                 count = count - t + int(run_flags.sum())
+                total_before = total_before - float(np.sum(tail)) + run_total
             else:
                 count = int(run_flags.sum())
+                total_before = run_total
             tail = all_values[ls:][run_flags].tolist()[-n:]
             key = all_keys[-1]
             yield res
@@ -160,13 +176,14 @@ def _compute(n: int, carry: dict, out: str, count_out: str | None, keep: list[st
 
 def preceding_sum(df: DataFrame, group: list[str], order: list[str], value: str, n: int,
                   out: str, flag: str | None = None, count_out: str | None = None,
-                  partitions: int | None = None) -> DataFrame:
+                  total_out: str | None = None, partitions: int | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the up to ``n`` counted rows strictly
     before each row within its group, in ``order`` (null when there are none).
 
     ``flag`` names a boolean column; rows where it is false are not counted
     (default: every row counts).  ``count_out`` adds the number of counted rows
-    before each row in its group (the full count, not capped at ``n``).
+    before each row in its group (the full count, not capped at ``n``);
+    ``total_out`` adds the sum of ``value`` over all of them.
     """
     if n < 1:
         raise ValueError("the frame must hold at least one row")
@@ -191,4 +208,7 @@ def preceding_sum(df: DataFrame, group: list[str], order: list[str], value: str,
     fields = list(df.schema.fields) + [T.StructField(out, T.DoubleType())]
     if count_out is not None:
         fields.append(T.StructField(count_out, T.LongType()))
-    return ranged.mapInPandas(_compute(n, carry, out, count_out, keep), T.StructType(fields))
+    if total_out is not None:
+        fields.append(T.StructField(total_out, T.DoubleType()))
+    return ranged.mapInPandas(_compute(n, carry, out, count_out, total_out, keep),
+                              T.StructType(fields))

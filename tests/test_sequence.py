@@ -22,7 +22,7 @@ def _rows(seed, n_rows):
 def _check(spark, rows, partitions):
     df = spark.createDataFrame(rows, "g string, o int, tie int, v double, f boolean")
     got = sequence.preceding_sum(df, ["g"], ["o", "tie"], "v", 3, "s", flag="f",
-                                 count_out="c", partitions=partitions)
+                                 count_out="c", total_out="tot", partitions=partitions)
     w = Window.partitionBy("g").orderBy("o", "tie")
     # Expected, the slow way: counted rows before each row, last three of them.
     counted = df.withColumn("fv", F.when(F.col("f"), F.col("v")))
@@ -30,13 +30,15 @@ def _check(spark, rows, partitions):
         "c": F.coalesce(F.sum(F.col("f").cast("long")).over(
             w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
         "vals": F.collect_list("fv").over(w.rowsBetween(Window.unboundedPreceding, -1)),
+        "tot": F.coalesce(F.sum("fv").over(w.rowsBetween(Window.unboundedPreceding, -1)),
+                          F.lit(0.0)),
     }).withColumn("s", F.aggregate(
         F.slice("vals", F.greatest(F.size("vals") - 2, F.lit(1)), 3),
         F.lit(None).cast("double"),
         lambda acc, x: F.when(acc.isNull(), x).otherwise(acc + x)))
     key = ["g", "o", "tie"]
-    a = sorted((tuple(r) for r in got.select(*key, "s", "c").collect()), key=repr)
-    b = sorted((tuple(r) for r in exp.select(*key, "s", "c").collect()), key=repr)
+    a = sorted((tuple(r) for r in got.select(*key, "s", "c", "tot").collect()), key=repr)
+    b = sorted((tuple(r) for r in exp.select(*key, "s", "c", "tot").collect()), key=repr)
     assert a == b
 
 
