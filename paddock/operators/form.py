@@ -30,7 +30,11 @@ from paddock import schemas
 from paddock.operators import sequence
 
 FORM_WINDOW = 3
-START_ORDER = ["season", "round", "grid", "position", "points", "status"]
+# Order of a driver's starts.  Rows equal on the first six columns but not
+# identical (say, one race listed twice with different dates) are further
+# ordered by the remaining columns, so the form of every row is reproducible.
+START_ORDER = ["season", "round", "grid", "position", "points", "status",
+               "constructorId", "circuitId", "raceName", "date"]
 TEAM_RACE_KEY = ["season", "round", "constructorId"]
 NULL_KEY_SPREAD = 256
 
@@ -162,7 +166,9 @@ driver_rows AS (
     COUNT(*) OVER (PARTITION BY driverId) AS start_count
   FROM results
   WINDOW starts AS (PARTITION BY driverId ORDER BY season, round, grid NULLS FIRST,
-                    position NULLS FIRST, points NULLS FIRST, status NULLS FIRST),
+                    position NULLS FIRST, points NULLS FIRST, status NULLS FIRST,
+                    constructorId NULLS FIRST, circuitId NULLS FIRST, raceName NULLS FIRST,
+                    date NULLS FIRST),
          prev3 AS (starts ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
 ),
 team_points AS (
@@ -218,6 +224,7 @@ snapshot AS (
          avg_positions_gained, constructor_form_points
   FROM (SELECT *, ROW_NUMBER() OVER (
           ORDER BY season DESC, round DESC, grid DESC, position DESC, points DESC, status DESC,
+                   constructorId DESC, circuitId DESC, raceName DESC, date DESC NULLS LAST,
                    driver_form_points DESC, driver_form_position DESC, avg_positions_gained DESC,
                    constructor_form_points DESC, constructorId DESC) AS newest
         FROM features WHERE no_code) u
