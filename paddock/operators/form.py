@@ -105,12 +105,22 @@ def build_features(results: DataFrame, n: int = FORM_WINDOW, mark_latest: bool =
     stays missing.  With ``mark_latest`` the extra column ``is_latest_start``
     is kept for building the per-driver lookup.
     """
+    return build_features_with_team_rows(results, results, n, mark_latest)
+
+
+def build_features_with_team_rows(results: DataFrame, team_rows: DataFrame,
+                                  n: int = FORM_WINDOW, mark_latest: bool = False) -> DataFrame:
+    """Features of ``results`` rows, with team totals taken from ``team_rows``.
+
+    ``team_rows`` must hold every row of each team met in ``results`` (it may
+    be the same table); ``results`` must hold every row of each of its drivers.
+    """
     labelled = results.withColumns({
         "is_winner": F.when(F.col("position") == 1, F.lit(1)).otherwise(F.lit(0)),
         "positions_gained": F.col("grid") - F.col("position"),
     })
     with_driver = with_driver_form(labelled, n, mark_latest=mark_latest)
-    team = constructor_form(constructor_race_points(results), n).select(
+    team = constructor_form(constructor_race_points(team_rows), n).select(
         *TEAM_RACE_KEY, "constructor_form_points")
     joined = with_driver.join(team, on=TEAM_RACE_KEY, how="left")
     filled = joined.fillna(0.0, subset=schemas.FORM_COLUMNS)

@@ -26,12 +26,19 @@ into an as-of lookup ("the last ``n`` counted rows before this point").
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The per-partition functions below run in Python workers.  Ship this module's
+# code with them, so executors need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _KEY = "_seq_group"
 _PID = "_seq_pid"
 _FLAG = "_seq_flag"

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +45,19 @@ def model_root(spark: SparkSession, source_dir: str) -> str:
 def fit_for(spark: SparkSession, source_dir: str) -> tuple[PipelineModel, dict]:
     """Fit the classifier on the training seasons of a source folder.
 
-    Fails when there are no training rows or no winner among them.
+    Fails when there are no training rows or no winner among them.  The
+    training table is computed once and kept (memory, then disk) for the class
+    weight and the boosting passes; it is deterministic, so a lost block is
+    simply recomputed.
     """
-    feats = tables.features(spark, source_dir)
+    feats = tables.features(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit(feats)
+    finally:
+        feats.unpersist()
+
+
+def _fit(feats: DataFrame) -> tuple[PipelineModel, dict]:
     weight_row = split.class_weight(feats).first()
     if weight_row["positives"] == 0:
         raise ValueError("no winner among the training rows: the class weight is undefined")

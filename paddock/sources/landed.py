@@ -51,3 +51,26 @@ def qualifying(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def prediction_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_landed(spark, source_dir, "prediction_requests")
+
+
+def stream_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Path for a streaming file source over a landed table.
+
+    A landing folder is watched as it is; a table stored as a single file is
+    addressed through a one-file glob, since the file source lists folders.
+    """
+    from paddock.sources.storage import _jvm_fs
+    path = table_path(source_dir, name)
+    fs, jpath = _jvm_fs(spark, path)
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
+        return path
+    return path[:-1] + "[" + path[-1] + "]"
+
+
+def read_landed_stream(spark: SparkSession, source_dir: str, name: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed table as a stream of newly arriving files, with its fixed schema."""
+    reader = spark.readStream.schema(LANDED_TABLES[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(stream_path(spark, source_dir, name))
