@@ -33,16 +33,24 @@ def _jvm_fs(spark: SparkSession, path: str):
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for job outputs: the session's checkpoint folder."""
+    """The shared folder for job outputs: the folder the session checkpoints into.
+
+    Spark checkpoints into a per-application subfolder of the folder it was
+    given; job outputs go beside those, directly in the given folder, so later
+    sessions find them.
+    """
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set: name a shared folder that all executors reach")
-        folder = tempfile.mkdtemp(prefix="paddock-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir() or folder
+    current = sc.getCheckpointDir()
+    if not current:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set: name a shared folder that all executors reach")
+            folder = tempfile.mkdtemp(prefix="paddock-")
+        sc.setCheckpointDir(folder)
+        current = sc.getCheckpointDir()
+    return str(sc._jvm.org.apache.hadoop.fs.Path(current).getParent().toString())
 
 
 def dataset_dir(spark: SparkSession, source_dir: str) -> str:
