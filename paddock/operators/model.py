@@ -22,7 +22,7 @@ from paddock import schemas
 TREES = 100
 DEPTH = 3
 STEP = 0.1
-BINS = 64
+BINS = 32
 SEED = 42
 
 
@@ -33,7 +33,7 @@ def pipeline(weight_col: str = "weight") -> Pipeline:
                                 handleInvalid="keep")
     gbt = GBTClassifier(featuresCol="features", labelCol=schemas.LABEL, weightCol=weight_col,
                         maxIter=TREES, maxDepth=DEPTH, stepSize=STEP, lossType="logistic",
-                        maxBins=BINS, seed=SEED, cacheNodeIds=True, checkpointInterval=10)
+                        maxBins=BINS, seed=SEED)
     return Pipeline(stages=[assembler, gbt])
 
 

@@ -42,7 +42,8 @@ def model_root(spark: SparkSession, source_dir: str) -> str:
     return f"{storage.dataset_dir(spark, source_dir)}/model"
 
 
-def fit_for(spark: SparkSession, source_dir: str) -> tuple[PipelineModel, dict]:
+def fit_for(spark: SparkSession, source_dir: str,
+            feats: DataFrame | None = None) -> tuple[PipelineModel, dict]:
     """Fit the classifier on the training seasons of a source folder.
 
     Fails when there are no training rows or no winner among them.  The
@@ -50,6 +51,8 @@ def fit_for(spark: SparkSession, source_dir: str) -> tuple[PipelineModel, dict]:
     weight and the boosting passes; it is deterministic, so a lost block is
     simply recomputed.
     """
+    if feats is not None:
+        return _fit(feats)
     feats = tables.features(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return _fit(feats)
@@ -67,7 +70,8 @@ def _fit(feats: DataFrame) -> tuple[PipelineModel, dict]:
                     "positives": weight_row["positives"]}
 
 
-def trained_model(spark: SparkSession, source_dir: str, reuse_saved: bool = True) -> PipelineModel:
+def trained_model(spark: SparkSession, source_dir: str, reuse_saved: bool = True,
+                  feats: DataFrame | None = None) -> PipelineModel:
     """The model of this source folder: this session's fit, else the newest saved
     model of the same inputs (with ``reuse_saved``), else a new fit that is saved."""
     fingerprint = source_fingerprint(spark, source_dir)
@@ -79,7 +83,7 @@ def trained_model(spark: SparkSession, source_dir: str, reuse_saved: bool = True
         if storage.commit_info(spark, path).get("fingerprint") == fingerprint:
             _FITTED[key] = model.load(path)
             return _FITTED[key]
-    fitted, info = fit_for(spark, source_dir)
+    fitted, info = fit_for(spark, source_dir, feats)
     save_model(spark, source_dir, fitted, {**info, "fingerprint": fingerprint})
     _FITTED[key] = fitted
     return fitted
@@ -93,9 +97,11 @@ def save_model(spark: SparkSession, source_dir: str, fitted: PipelineModel, info
     return path
 
 
-def scored_test_rows(spark: SparkSession, source_dir: str, fitted: PipelineModel) -> DataFrame:
-    test = split.test_rows(tables.features(spark, source_dir))
-    return model.win_probability(fitted, test)
+def scored_test_rows(spark: SparkSession, source_dir: str, fitted: PipelineModel,
+                     feats: DataFrame | None = None) -> DataFrame:
+    if feats is None:
+        feats = tables.features(spark, source_dir)
+    return model.win_probability(fitted, split.test_rows(feats))
 
 
 def standin_test_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,12 +110,11 @@ def standin_test_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return test.withColumn("score", standin_score(F.col("driver_form_points"), F.col("grid")))
 
 
-def evaluation(spark: SparkSession, source_dir: str, fitted: PipelineModel) -> DataFrame:
+def evaluation(feats: DataFrame, fitted: PipelineModel) -> DataFrame:
     """One row: split sizes, class weight, accuracy and exact ROC area on the test seasons."""
-    feats = tables.features(spark, source_dir)
     counts = split.split_counts(feats)
     weight = split.class_weight(feats).select("class_weight")
-    scored = scored_test_rows(spark, source_dir, fitted).withColumnRenamed("win_probability", "score")
+    scored = model.win_probability(fitted, split.test_rows(feats), "score")
     winners = scored.agg(F.coalesce(F.sum(F.col(schemas.LABEL).cast("long")), F.lit(0))
                          .cast("long").alias("test_winners"))
     acc = metrics.accuracy(scored).select("accuracy")
@@ -119,14 +124,19 @@ def evaluation(spark: SparkSession, source_dir: str, fitted: PipelineModel) -> D
 
 
 def train_and_evaluate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fit (or reuse this session's fit), save the model, write metrics, return the metrics row."""
-    fitted = trained_model(spark, source_dir, reuse_saved=False)
-    result = evaluation(spark, source_dir, fitted)
-    scored = scored_test_rows(spark, source_dir, fitted).withColumnRenamed("win_probability", "score")
+    """Fit (or reuse this session's fit), save the model, write metrics, return the metrics row.
+
+    The training table is checkpointed once to the shared checkpoint folder:
+    the fit, the split counts, the weight and every metric read it from there.
+    """
+    feats = tables.features(spark, source_dir).checkpoint(eager=True)
+    fitted = trained_model(spark, source_dir, reuse_saved=False, feats=feats)
+    result = evaluation(feats, fitted)
+    scored = model.win_probability(fitted, split.test_rows(feats), "score")
     report = metrics.classification_report(scored)
     metrics_root = f"{storage.dataset_dir(spark, source_dir)}/metrics"
     summary = result.first().asDict()
     path = storage.new_version(metrics_root)
-    report.coalesce(1).write.mode("errorifexists").json(f"{path}/classification_report")
+    report.write.mode("errorifexists").json(f"{path}/classification_report")
     storage.commit(spark, path, {"metrics": json.loads(json.dumps(summary, default=str))})
     return result
