@@ -251,3 +251,53 @@ def backtest_top3(spark: SparkSession, source_dir: str) -> DataFrame:
     return (top.join(winners, on=["season", "round", "driver"], how="left")
             .select("season", "round", "rank", "driver", "win_probability",
                     F.coalesce(F.col("won"), F.lit(0)).cast("int").alias("won")))
+
+
+# --- ingest summaries ------------------------------------------------------------
+
+PREVIEW_ROWS = 5
+PREVIEW_ORDER = ["season", "round", "position", "driverId", "constructorId", "grid", "points",
+                 "status", "circuitId", "raceName", "date"]
+
+
+def preview_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first five ingested rows in race and finishing order, as the ingest shows them.
+
+    A global top-k: each partition keeps its own first five before one small merge.
+    """
+    ordered = tables.results(spark, source_dir).orderBy(
+        *[F.col(c).asc_nulls_first() for c in PREVIEW_ORDER])
+    return ordered.limit(PREVIEW_ROWS)
+
+
+def ingest_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row describing an ingest: result rows, races, drivers and teams, and
+    kept calendar races that have no results."""
+    results = tables.results(spark, source_dir)
+    sizes = results.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("season", "round").alias("races"),
+        F.count_distinct("driverId").alias("drivers"),
+        F.count_distinct("constructorId").alias("teams"))
+    missing = skipped_races(spark, source_dir).agg(F.count(F.lit(1)).alias("skipped_races"))
+    return sizes.crossJoin(missing).select(
+        *[F.col(c).cast("long") for c in ("rows", "races", "drivers", "teams", "skipped_races")])
+
+
+def _preview_sql() -> str:
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in PREVIEW_ORDER)
+    return f"""WITH {ingest.RESULTS_CTE_SQL}
+SELECT season, round, circuitId, raceName, date, driverId, constructorId, grid, position,
+       points, status
+FROM results ORDER BY {order} LIMIT {PREVIEW_ROWS}"""
+
+
+PREVIEW_RESULTS_SQL = _preview_sql()
+
+INGEST_SUMMARY_SQL = f"""WITH {ingest.RESULTS_CTE_SQL}
+SELECT CAST(COUNT(*) AS BIGINT) AS rows,
+       CAST(COUNT(DISTINCT (season, round)) AS BIGINT) AS races,
+       CAST(COUNT(DISTINCT driverId) AS BIGINT) AS drivers,
+       CAST(COUNT(DISTINCT constructorId) AS BIGINT) AS teams,
+       CAST((SELECT COUNT(*) FROM ({validation.SKIPPED_RACES_SQL}) s) AS BIGINT) AS skipped_races
+FROM results"""

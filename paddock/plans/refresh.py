@@ -57,6 +57,9 @@ def features_stage(spark: SparkSession, results_path: str, root: str) -> str:
     done = _done(spark, f"{root}/features", inputs)
     if done:
         return done
+    if not storage.exists(spark, f"{results_path}/table"):
+        raise FileNotFoundError(
+            f"results table {results_path}/table is missing: run the ingest stage first")
     results = spark.read.schema(schemas.RESULTS).parquet(f"{results_path}/table")
     marked = form.build_features(results, mark_latest=True).checkpoint(eager=True)
     path = storage.new_version(f"{root}/features")
