@@ -62,7 +62,7 @@ def races_without_known_entrants(first_positions: DataFrame, snapshot: DataFrame
             .select(*RACE, F.col("entrants").cast("long")))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Expected results as DuckDB SQL ------------------------------------------
 
 FIRST_POSITIONS_CTE_SQL = """
 first_positions AS (

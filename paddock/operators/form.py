@@ -159,7 +159,7 @@ def latest_driver_form(marked_features: DataFrame) -> DataFrame:
     return known.unionByName(unknown)
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Expected results as DuckDB SQL ------------------------------------------
 
 
 def _features_cte() -> str:

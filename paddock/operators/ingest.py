@@ -107,8 +107,8 @@ def empty_results(spark) -> DataFrame:
     return spark.createDataFrame([], schemas.RESULTS)
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
-# Independent statements of what the ingest returns, over the landed tables
+# --- Expected results as DuckDB SQL ------------------------------------------
+# Independent statements of what the jobs return, over the landed tables
 # registered as views under their own names.  Tests compare the Spark jobs with
 # them.
 

@@ -146,7 +146,7 @@ def roc_auc_binned(scored: DataFrame, label: str = "is_winner", score: str = "sc
     return _auc_row(terms)
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Expected results as DuckDB SQL ------------------------------------------
 # The held-out rows scored by the fixed stand-in score
 # (form + 11) / (form + 11 + 13 * max(grid, 1)), predicted positive above 0.5.
 

@@ -45,7 +45,7 @@ def prediction_json(top: DataFrame) -> DataFrame:
                  F.lit("]}")).alias("json"))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Expected results as DuckDB SQL ------------------------------------------
 
 
 def _top_contenders_sql() -> str:

@@ -64,7 +64,7 @@ def requested_races(resolved: DataFrame) -> DataFrame:
     return resolved.select("season", "round").distinct()
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Expected results as DuckDB SQL ------------------------------------------
 
 SEASON_SCHEDULE_SQL = """
 SELECT season,

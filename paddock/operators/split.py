@@ -70,7 +70,7 @@ def class_weight(features: DataFrame, holdout: int = HOLDOUT_SEASONS) -> DataFra
              F.when(F.col("positives") > 0, F.col("class_weight")).alias("class_weight"))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Expected results as DuckDB SQL ------------------------------------------
 
 
 def _split_cte() -> str:
