@@ -11,10 +11,10 @@ whole group in one task:
    similar-sized ranges; a hot group simply spans many ranges.  The ranged data
    is checkpointed to the session's shared checkpoint folder, so the two passes
    below read the very same partitions even if executors are lost.
-2. A summary pass emits one row per partition: its first and last group, how
-   many counted rows of the last group it holds, and the last ``n`` values of
-   that group.  That is at most one small row per partition.
-3. The carry into each partition (the running count and the last ``n`` values
+2. A summary pass emits one row per partition: its first and last group, and
+   for the last group the number of counted rows, their value totals and the
+   last ``n`` values.  That is one small row per partition.
+3. The carry into each partition (running count, totals and last ``n`` values
    of the group that continues into it) is a prefix over those partition
    summaries, bounded by the number of partitions.
 4. A second pass computes every row's values inside its partition with
@@ -42,7 +42,31 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _KEY = "_seq_group"
 _PID = "_seq_pid"
 _FLAG = "_seq_flag"
-_VALUE = "_seq_value"
+
+
+def _value_col(i: int) -> str:
+    return f"_seq_v{i}"
+
+
+class _State:
+    """What a group carries from earlier rows: count, totals, last n values."""
+
+    __slots__ = ("key", "count", "totals", "tail")
+
+    def __init__(self, key, count, totals, tail):
+        self.key = key
+        self.count = count
+        self.totals = np.asarray(totals, dtype=float)
+        self.tail = np.asarray(tail, dtype=float).reshape(-1, len(self.totals))
+
+    @classmethod
+    def empty(cls, width: int):
+        return cls(None, 0, np.zeros(width), np.zeros((0, width)))
+
+    def extend(self, count, totals, tail, n):
+        self.count += count
+        self.totals = self.totals + totals
+        self.tail = np.concatenate([self.tail, tail])[-n:]
 
 
 def _summary_schema() -> T.StructType:
@@ -51,146 +75,172 @@ def _summary_schema() -> T.StructType:
         T.StructField("first_key", T.StringType()),
         T.StructField("last_key", T.StringType()),
         T.StructField("last_count", T.LongType()),
-        T.StructField("last_tail", T.ArrayType(T.DoubleType())),
-        T.StructField("last_total", T.DoubleType()),
+        T.StructField("last_totals", T.ArrayType(T.DoubleType())),
+        T.StructField("last_tail", T.ArrayType(T.ArrayType(T.DoubleType()))),
     ])
 
 
+def _arrays(pdf: pd.DataFrame, width: int):
+    keys = pdf[_KEY].to_numpy(dtype=object)
+    flags = pdf[_FLAG].to_numpy(dtype=bool)
+    values = np.column_stack([pdf[_value_col(i)].to_numpy(dtype=float) for i in range(width)]) \
+        if width else np.zeros((len(pdf), 0))
+    return keys, flags, np.nan_to_num(values, nan=0.0)
+
+
 def _last_run_start(keys: np.ndarray) -> int:
     """Index where the trailing run of equal keys begins (keys are sorted)."""
     differs = np.flatnonzero(keys != keys[-1])
     return int(differs[-1]) + 1 if differs.size else 0
 
 
-def _summarise(n: int):
+def _summarise(n: int, width: int):
     def run(batches):
-        pid = first_key = last_key = None
-        count, tail, total = 0, [], 0.0
+        pid = first_key = None
+        state = _State.empty(width)
         for pdf in batches:
             if pdf.empty:
                 continue
             pid = int(pdf[_PID].iat[0])
-            keys = pdf[_KEY].to_numpy(dtype=object)
-            flags = pdf[_FLAG].to_numpy(dtype=bool)
-            values = pdf[_VALUE].to_numpy(dtype=float)
+            keys, flags, values = _arrays(pdf, width)
             if first_key is None:
                 first_key = keys[0]
             ls = _last_run_start(keys)
-            run_values = values[ls:][flags[ls:]].tolist()
-            if ls == 0 and keys[0] == last_key:
-                count += int(flags.sum())
-                tail = (tail + run_values)[-n:]
-                total += float(np.sum(run_values))
-            else:
-                count = int(flags[ls:].sum())
-                tail = run_values[-n:]
-                total = float(np.sum(run_values))
-            last_key = keys[-1]
+            run_values = values[ls:][flags[ls:]]
+            if not (ls == 0 and keys[0] == state.key):
+                state = _State(keys[-1], 0, np.zeros(width), np.zeros((0, width)))
+            state.extend(len(run_values), run_values.sum(axis=0), run_values, n)
         if pid is not None:
             yield pd.DataFrame({
-                "pid": [pid], "first_key": [first_key], "last_key": [last_key],
-                "last_count": [count], "last_tail": [tail], "last_total": [total],
+                "pid": [pid], "first_key": [first_key], "last_key": [state.key],
+                "last_count": [state.count], "last_totals": [state.totals.tolist()],
+                "last_tail": [[list(r) for r in state.tail]],
             })
     return run
 
 
-def _carries(summaries: list, n: int) -> dict:
-    """Prefix over partition summaries: what each partition's first group inherits.
+def _carries(summaries: list, n: int, width: int) -> tuple[dict, dict]:
+    """Prefix over partition summaries.
 
-    Runs over one small row per partition, never over data rows.
+    Returns what each partition's first group inherits from earlier partitions,
+    and the first group of the next non-empty partition (to tell a group's last
+    row).  Runs over one small row per partition, never over data rows.
     """
-    carry = {}
-    key, count, tail, total = None, 0, [], 0.0
-    for s in sorted(summaries, key=lambda r: r["pid"]):
-        s_tail = list(s["last_tail"] or [])
-        if key is not None and s["first_key"] == key:
-            carry[s["pid"]] = (key, count, list(tail), total)
-        if s["first_key"] == s["last_key"] and s["last_key"] == key:
-            count += s["last_count"]
-            tail = (tail + s_tail)[-n:]
-            total += s["last_total"]
+    ordered = sorted(summaries, key=lambda r: r["pid"])
+    carry, following = {}, {}
+    state = _State.empty(width)
+    for i, s in enumerate(ordered):
+        following[s["pid"]] = ordered[i + 1]["first_key"] if i + 1 < len(ordered) else None
+        if state.key is not None and s["first_key"] == state.key:
+            carry[s["pid"]] = (state.key, state.count, state.totals.tolist(), state.tail.tolist())
+        tail = np.asarray(s["last_tail"] or [], dtype=float).reshape(-1, width)
+        totals = np.asarray(s["last_totals"] or [0.0] * width, dtype=float)
+        if s["first_key"] == s["last_key"] and s["last_key"] == state.key:
+            state.extend(s["last_count"], totals, tail, n)
         else:
-            key, count, tail = s["last_key"], s["last_count"], s_tail[-n:]
-            total = s["last_total"]
-    return carry
+            state = _State(s["last_key"], s["last_count"], totals, tail[-n:])
+    return carry, following
 
 
-def _compute(n: int, carry: dict, out: str, count_out: str | None, total_out: str | None,
-             keep: list[str]):
+def _compute(n: int, width: int, carry: dict, following: dict, keep: list[str], outs: dict):
+    """Per-partition pass; ``outs`` names the outputs wanted (see ``preceding_frame``)."""
+
+    def frame(keys, flags, values, state):
+        t = len(state.tail)
+        all_keys = np.concatenate([np.array([state.key] * t, dtype=object), keys])
+        all_flags = np.concatenate([np.ones(t, dtype=bool), flags])
+        all_values = np.concatenate([state.tail, values])
+        size = len(all_keys)
+        continues = state.key is not None and all_keys[0] == state.key
+        new_group = np.ones(size, dtype=bool)
+        new_group[1:] = all_keys[1:] != all_keys[:-1]
+        group_start = np.maximum.accumulate(np.where(new_group, np.arange(size), 0))
+        flagged_before = np.cumsum(all_flags) - all_flags
+        start_flagged = flagged_before[group_start]
+        fv = all_values[all_flags]
+        sums = np.zeros((size, width))
+        in_frame = np.zeros(size, dtype=np.int64)
+        for k in range(n, 0, -1):  # oldest first, the order a rows frame sums in
+            idx = flagged_before - k
+            ok = idx >= start_flagged
+            if ok.any():
+                sums += np.where(ok[:, None], fv[np.clip(idx, 0, None)], 0.0)
+                in_frame += ok
+        before = flagged_before - start_flagged
+        running = np.vstack([np.zeros((1, width)), np.cumsum(fv, axis=0)])
+        totals = running[flagged_before] - running[start_flagged]
+        if continues:
+            first = group_start == 0
+            before = np.where(first, before + (state.count - t), before)
+            totals = np.where(first[:, None], totals + (state.totals - state.tail.sum(axis=0)), totals)
+        # the state the batch's last group carries on
+        ls = int(group_start[-1])
+        run_flags = all_flags[ls:]
+        run_values = all_values[ls:][run_flags]
+        if ls == 0 and continues:
+            nxt = _State(state.key, state.count - t, state.totals - state.tail.sum(axis=0),
+                         np.zeros((0, width)))
+            nxt.extend(len(run_values), run_values.sum(axis=0), run_values, n)
+        else:
+            nxt = _State(all_keys[-1], 0, np.zeros(width), np.zeros((0, width)))
+            nxt.extend(len(run_values), run_values.sum(axis=0), run_values, n)
+        return sums[t:], in_frame[t:], before[t:], totals[t:], nxt
+
+    def finish(pdf, keys, sums, in_frame, before, totals, next_key):
+        res = pdf[keep].copy()
+        for name, i in outs.get("sums", {}).items():
+            res[name] = np.where(in_frame > 0, sums[:, i], np.nan)
+        if "frame_count" in outs:
+            res[outs["frame_count"]] = in_frame
+        if "count" in outs:
+            res[outs["count"]] = before.astype("int64")
+        for name, i in outs.get("totals", {}).items():
+            res[name] = totals[:, i]
+        if "last" in outs:
+            after = np.empty(len(keys), dtype=object)
+            after[:-1] = keys[1:]
+            after[-1] = next_key
+            res[outs["last"]] = after != keys
+        return res
+
     def run(batches):
-        key, count, tail, total_before = None, 0, [], 0.0
-        started = False
+        state = None
+        pending = None
+        pid = None
         for pdf in batches:
             if pdf.empty:
                 continue
-            if not started:
-                key, count, tail, total_before = carry.get(
-                    int(pdf[_PID].iat[0]), (None, 0, [], 0.0))
-                started = True
-            keys = pdf[_KEY].to_numpy(dtype=object)
-            flags = pdf[_FLAG].to_numpy(dtype=bool)
-            values = pdf[_VALUE].to_numpy(dtype=float)
-            # The carried tail goes in front as counted rows of the carried group.
-            t = len(tail)
-            all_keys = np.concatenate([np.array([key] * t, dtype=object), keys])
-            all_flags = np.concatenate([np.ones(t, dtype=bool), flags])
-            all_values = np.concatenate([np.asarray(tail, dtype=float), values])
-            size = len(all_keys)
-            continues = key is not None and all_keys[0] == key
-            new_group = np.ones(size, dtype=bool)
-            new_group[1:] = all_keys[1:] != all_keys[:-1]
-            group_start = np.maximum.accumulate(np.where(new_group, np.arange(size), 0))
-            flagged_before = np.cumsum(all_flags) - all_flags
-            start_flagged = flagged_before[group_start]
-            flagged_values = all_values[all_flags]
-            total = np.zeros(size)
-            have = np.zeros(size, dtype=bool)
-            for k in range(n, 0, -1):  # oldest first, the order a rows frame sums in
-                idx = flagged_before - k
-                ok = idx >= start_flagged
-                if ok.any():
-                    v = np.where(ok, flagged_values[np.clip(idx, 0, None)], 0.0)
-                    total = np.where(ok, np.where(have, total + v, v), total)
-                    have |= ok
-            before = flagged_before - start_flagged
-            running = np.concatenate([[0.0], np.cumsum(flagged_values)])
-            sums_before = running[flagged_before] - running[start_flagged]
-            if continues:
-                before = np.where(group_start == 0, before + (count - t), before)
-                carried = total_before - float(np.sum(tail))
-                sums_before = np.where(group_start == 0, sums_before + carried, sums_before)
-            res = pdf[keep].copy()
-            res[out] = np.where(have, total, np.nan)[t:]
-            if count_out is not None:
-                res[count_out] = before[t:].astype("int64")
-            if total_out is not None:
-                res[total_out] = sums_before[t:]
-            # What the batch's last group carries into the next batch.
-            ls = int(group_start[-1])
-            run_flags = all_flags[ls:]
-            run_total = float(np.sum(all_values[ls:][run_flags]))
-            if ls == 0 and continues:
-                count = count - t + int(run_flags.sum())
-                total_before = total_before - float(np.sum(tail)) + run_total
-            else:
-                count = int(run_flags.sum())
-                total_before = run_total
-            tail = all_values[ls:][run_flags].tolist()[-n:]
-            key = all_keys[-1]
-            yield res
+            if state is None:
+                pid = int(pdf[_PID].iat[0])
+                if pid in carry:
+                    key, count, totals, tail = carry[pid]
+                    state = _State(key, count, totals, tail)
+                else:
+                    state = _State.empty(width)
+            keys, flags, values = _arrays(pdf, width)
+            sums, in_frame, before, totals, state = frame(keys, flags, values, state)
+            if pending is not None:
+                yield finish(*pending, keys[0])
+            pending = (pdf, keys, sums, in_frame, before, totals)
+        if pending is not None:
+            yield finish(*pending, following.get(pid))
     return run
 
 
-def preceding_sum(df: DataFrame, group: list[str], order: list[str], value: str, n: int,
-                  out: str, flag: str | None = None, count_out: str | None = None,
-                  total_out: str | None = None, partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the up to ``n`` counted rows strictly
-    before each row within its group, in ``order`` (null when there are none).
+def preceding_frame(df: DataFrame, group: list[str], order: list[str], values: list[str],
+                    n: int, sums: dict[str, str] | None = None, flag: str | None = None,
+                    frame_count: str | None = None, count: str | None = None,
+                    totals: dict[str, str] | None = None, last: str | None = None,
+                    partitions: int | None = None) -> DataFrame:
+    """Aggregates over the rows that come strictly before each row in its group.
 
-    ``flag`` names a boolean column; rows where it is false are not counted
-    (default: every row counts).  ``count_out`` adds the number of counted rows
-    before each row in its group (the full count, not capped at ``n``);
-    ``total_out`` adds the sum of ``value`` over all of them.
+    ``sums`` maps output names to value columns: the sum over the up to ``n``
+    counted rows before the row (null when there are none).  ``frame_count``
+    names the number of rows in that frame, ``count`` the number of all counted
+    rows before the row, ``totals`` (output -> value column) their sums, and
+    ``last`` a boolean that is true on the last row of each group.  ``flag``
+    names a boolean column; rows where it is false are not counted.  Nulls in
+    value columns count as 0.
     """
     if n < 1:
         raise ValueError("the frame must hold at least one row")
@@ -198,24 +248,52 @@ def preceding_sum(df: DataFrame, group: list[str], order: list[str], value: str,
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keep = list(df.columns)
+    width = len(values)
     prepared = df.withColumns({
         _KEY: F.to_json(F.struct(*[F.col(c) for c in group])),
         _FLAG: F.lit(True) if flag is None else F.coalesce(F.col(flag), F.lit(False)),
-        _VALUE: F.col(value).cast("double"),
+        **{_value_col(i): F.col(v).cast("double") for i, v in enumerate(values)},
     })
     sort_cols = [F.col(c).asc_nulls_first() for c in group + order]
     ranged = prepared.repartitionByRange(partitions, *sort_cols).sortWithinPartitions(*sort_cols)
     ranged = ranged.checkpoint(eager=True).withColumn(_PID, F.spark_partition_id())
 
     summaries = [r.asDict() for r in
-                 ranged.select(_PID, _KEY, _FLAG, _VALUE)
-                 .mapInPandas(_summarise(n), _summary_schema()).collect()]
-    carry = _carries(summaries, n)
-
-    fields = list(df.schema.fields) + [T.StructField(out, T.DoubleType())]
-    if count_out is not None:
-        fields.append(T.StructField(count_out, T.LongType()))
-    if total_out is not None:
-        fields.append(T.StructField(total_out, T.DoubleType()))
-    return ranged.mapInPandas(_compute(n, carry, out, count_out, total_out, keep),
-                              T.StructType(fields))
+                 ranged.select(_PID, _KEY, _FLAG, *[_value_col(i) for i in range(width)])
+                 .mapInPandas(_summarise(n, width), _summary_schema()).collect()]
+    carry, following = _carries(summaries, n, width)
+
+    index = {v: i for i, v in enumerate(values)}
+    outs: dict = {}
+    fields = list(df.schema.fields)
+    if sums:
+        outs["sums"] = {name: index[v] for name, v in sums.items()}
+        fields += [T.StructField(name, T.DoubleType()) for name in sums]
+    if frame_count:
+        outs["frame_count"] = frame_count
+        fields.append(T.StructField(frame_count, T.LongType()))
+    if count:
+        outs["count"] = count
+        fields.append(T.StructField(count, T.LongType()))
+    if totals:
+        outs["totals"] = {name: index[v] for name, v in totals.items()}
+        fields += [T.StructField(name, T.DoubleType()) for name in totals]
+    if last:
+        outs["last"] = last
+        fields.append(T.StructField(last, T.BooleanType()))
+    return ranged.mapInPandas(_compute(n, width, carry, following, keep, outs), T.StructType(fields))
+
+
+def preceding_sum(df: DataFrame, group: list[str], order: list[str], value: str, n: int,
+                  out: str, flag: str | None = None, count_out: str | None = None,
+                  total_out: str | None = None, partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the up to ``n`` counted rows strictly
+    before each row within its group, in ``order`` (null when there are none).
+
+    ``count_out`` adds the number of counted rows before each row in its group
+    (the full count, not capped at ``n``); ``total_out`` adds the sum of
+    ``value`` over all of them.
+    """
+    return preceding_frame(
+        df, group, order, [value], n, sums={out: value}, flag=flag, count=count_out,
+        totals={total_out: value} if total_out else None, partitions=partitions)

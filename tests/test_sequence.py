@@ -58,3 +58,23 @@ def test_all_rows_counted_gives_row_number(spark):
     rows = got.collect()
     assert all(r.c == r.o for r in rows)
     assert all((r.s is None) == (r.o == 0) for r in rows)
+
+
+def test_several_values_frame_size_and_last_row(spark):
+    rows = _rows(5, 2500)
+    df = spark.createDataFrame(rows, "g string, o int, tie int, v double, f boolean") \
+        .withColumn("w", F.col("o") * 2.0)
+    got = sequence.preceding_frame(df, ["g"], ["o", "tie"], ["v", "w"], 3,
+                                   sums={"sv": "v", "sw": "w"}, frame_count="k", last="is_last",
+                                   partitions=11)
+    w = Window.partitionBy("g").orderBy("o", "tie")
+    frame = w.rowsBetween(-3, -1)
+    exp = df.withColumns({
+        "sv": F.sum("v").over(frame), "sw": F.sum("w").over(frame),
+        "k": F.count(F.lit(1)).over(frame),
+        "is_last": F.lead(F.lit(1)).over(w).isNull(),
+    })
+    cols = ["g", "o", "tie", "sv", "sw", "k", "is_last"]
+    a = sorted((tuple(r) for r in got.select(*cols).collect()), key=repr)
+    b = sorted((tuple(r) for r in exp.select(*cols).collect()), key=repr)
+    assert a == b
