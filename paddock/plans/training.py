@@ -31,7 +31,7 @@ def source_fingerprint(spark: SparkSession, source_dir: str, names=INPUT_TABLES)
     parts = []
     for name in names:
         path = f"{source_dir.rstrip('/')}/{name}.parquet"
-        fs, jpath = storage._jvm_fs(spark, path)
+        fs, jpath = storage.filesystem(spark, path)
         status = fs.getFileStatus(jpath)
         size = fs.getContentSummary(jpath).getLength()
         parts.append(f"{name}:{size}:{status.getModificationTime()}")

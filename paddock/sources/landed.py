@@ -59,9 +59,9 @@ def stream_path(spark: SparkSession, source_dir: str, name: str) -> str:
     A landing folder is watched as it is; a table stored as a single file is
     addressed through a one-file glob, since the file source lists folders.
     """
-    from paddock.sources.storage import _jvm_fs
+    from paddock.sources.storage import filesystem
     path = table_path(source_dir, name)
-    fs, jpath = _jvm_fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
         return path
     return path[:-1] + "[" + path[-1] + "]"

@@ -26,7 +26,8 @@ COMMIT_MARKER = "_COMMITTED"
 VERSION_PREFIX = "v="
 
 
-def _jvm_fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` (local, HDFS, object store), and the path."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -60,13 +61,13 @@ def dataset_dir(spark: SparkSession, source_dir: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _jvm_fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     return bool(fs.exists(jpath))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file in one piece."""
-    fs, jpath = _jvm_fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     out = fs.create(jpath, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -75,7 +76,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    fs, jpath = _jvm_fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     stream = fs.open(jpath)
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
@@ -102,7 +103,7 @@ def commit(spark: SparkSession, version_path: str, info: dict | None = None) ->
 
 def committed_versions(spark: SparkSession, table_root: str) -> list[str]:
     """Committed version folders of a table, oldest first."""
-    fs, jpath = _jvm_fs(spark, table_root)
+    fs, jpath = filesystem(spark, table_root)
     if not fs.exists(jpath):
         return []
     names = []

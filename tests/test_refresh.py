@@ -1,12 +1,10 @@
 """The scheduled chain: full run, resume after a stop, and a failing stage."""
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import canonical, spark_rows
 from landing import landing_copy
 from paddock.plans import refresh
 from paddock.sources import storage
