@@ -46,9 +46,25 @@ def weighted(train: DataFrame, weight) -> DataFrame:
     )
 
 
-def fit(train: DataFrame, weight: float) -> PipelineModel:
-    """Fit on training rows, cached once for the many passes boosting makes."""
-    rows = weighted(train, weight).persist(StorageLevel.MEMORY_AND_DISK)
+# Rows per partition of the cached training input.  Every boosting round runs a
+# few short jobs over it, so tiny partitions only add scheduling overhead.
+ROWS_PER_PARTITION = 1_000_000
+
+
+def fit(train: DataFrame, weight: float, rows_hint: int | None = None) -> PipelineModel:
+    """Fit on training rows, cached once for the many passes boosting makes.
+
+    With ``rows_hint`` (the known number of training rows) the cached input is
+    sized to about ``ROWS_PER_PARTITION`` rows per partition, and never to fewer
+    partitions than the cluster has cores.
+    """
+    rows = weighted(train, weight)
+    if rows_hint is not None:
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        target = max(cores, -(-rows_hint // ROWS_PER_PARTITION))
+        current = rows.rdd.getNumPartitions()
+        rows = rows.coalesce(target) if target < current else rows.repartition(target)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return pipeline().fit(rows)
     finally:

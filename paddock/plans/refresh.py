@@ -79,7 +79,8 @@ def train_stage(spark: SparkSession, features_path: str, root: str) -> str:
     weight_row = split.class_weight(feats).first()
     if weight_row["positives"] == 0:
         raise RuntimeError("no winner among the training rows: the class weight is undefined")
-    fitted = model.fit(split.training_rows(feats), float(weight_row["class_weight"]))
+    fitted = model.fit(split.training_rows(feats), float(weight_row["class_weight"]),
+                       rows_hint=weight_row["negatives"] + weight_row["positives"])
     path = storage.new_version(f"{root}/model")
     model.save(fitted, f"{path}/model")
     scored = model.win_probability(fitted, split.test_rows(feats), "score")

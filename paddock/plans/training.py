@@ -65,7 +65,8 @@ def _fit(feats: DataFrame) -> tuple[PipelineModel, dict]:
     if weight_row["positives"] == 0:
         raise ValueError("no winner among the training rows: the class weight is undefined")
     weight = float(weight_row["class_weight"])
-    fitted = model.fit(split.training_rows(feats), weight)
+    fitted = model.fit(split.training_rows(feats), weight,
+                       rows_hint=weight_row["negatives"] + weight_row["positives"])
     return fitted, {"class_weight": weight, "negatives": weight_row["negatives"],
                     "positives": weight_row["positives"]}
 

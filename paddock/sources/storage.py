@@ -24,6 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
 VERSION_PREFIX = "v="
+# Layout of the job outputs; raised whenever what a job writes changes, so
+# outputs of an older layout are never mistaken for current ones.
+LAYOUT = 3
 
 
 def filesystem(spark: SparkSession, path: str):
@@ -57,7 +60,7 @@ def work_dir(spark: SparkSession) -> str:
 def dataset_dir(spark: SparkSession, source_dir: str) -> str:
     """Output folder for jobs over one source folder."""
     key = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{work_dir(spark).rstrip('/')}/paddock/{key}"
+    return f"{work_dir(spark).rstrip('/')}/paddock/layout{LAYOUT}/{key}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
