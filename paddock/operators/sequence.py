@@ -142,8 +142,11 @@ def _carries(summaries: list, n: int, width: int) -> tuple[dict, dict]:
     return carry, following
 
 
-def _compute(n: int, width: int, carry: dict, following: dict, keep: list[str], outs: dict):
-    """Per-partition pass; ``outs`` names the outputs wanted (see ``preceding_frame``)."""
+def _compute(n: int, width: int, carries, keep: list[str], outs: dict):
+    """Per-partition pass; ``outs`` names the outputs wanted (see ``preceding_frame``).
+
+    ``carries`` is a broadcast of (carry, following) keyed by partition.
+    """
 
     def frame(keys, flags, values, state):
         t = len(state.tail)
@@ -204,6 +207,7 @@ def _compute(n: int, width: int, carry: dict, following: dict, keep: list[str],
         return res
 
     def run(batches):
+        carry, following = carries.value
         state = None
         pending = None
         pid = None
@@ -261,7 +265,8 @@ def preceding_frame(df: DataFrame, group: list[str], order: list[str], values: l
     summaries = [r.asDict() for r in
                  ranged.select(_PID, _KEY, _FLAG, *[_value_col(i) for i in range(width)])
                  .mapInPandas(_summarise(n, width), _summary_schema()).collect()]
-    carry, following = _carries(summaries, n, width)
+    # One small entry per partition, shipped once per executor.
+    carries = spark.sparkContext.broadcast(_carries(summaries, n, width))
 
     index = {v: i for i, v in enumerate(values)}
     outs: dict = {}
@@ -281,7 +286,7 @@ def preceding_frame(df: DataFrame, group: list[str], order: list[str], values: l
     if last:
         outs["last"] = last
         fields.append(T.StructField(last, T.BooleanType()))
-    return ranged.mapInPandas(_compute(n, width, carry, following, keep, outs), T.StructType(fields))
+    return ranged.mapInPandas(_compute(n, width, carries, keep, outs), T.StructType(fields))
 
 
 def preceding_sum(df: DataFrame, group: list[str], order: list[str], value: str, n: int,

@@ -21,6 +21,8 @@ from paddock.sources import landed, storage
 
 
 def ingest_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The typed results table.  :func:`paddock.plans.refresh.ingest_stage` writes it
+    (nothing when it is empty) with the report of races whose results never landed."""
     return tables.results(spark, source_dir)
 
 
@@ -68,6 +70,8 @@ def csv_roundtrip_results(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The training table.  :func:`paddock.plans.refresh.features_stage` builds it from
+    a written results table (failing clearly when that is missing) and writes it."""
     return tables.features(spark, source_dir)
 
 
@@ -227,6 +231,12 @@ def _predict(spark: SparkSession, source_dir: str, rows: DataFrame) -> DataFrame
 
 
 def predict_top3(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three likeliest winners of every requested race, scored by the saved model.
+
+    The scheduled chain (:func:`paddock.plans.refresh.predict_stage`) writes
+    these rows together with their JSON records and the reports of unmatched
+    requests and of entrants dropped for lack of history.
+    """
     return _predict(spark, source_dir, _requested_entrants(spark, source_dir))
 
 
