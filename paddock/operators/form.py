@@ -195,21 +195,18 @@ def latest_driver_form(marked_features: DataFrame) -> DataFrame:
 
     Takes the output of ``build_features(..., mark_latest=True)``.  Drivers with
     a code use the window's own last-start marker (so a repeated last start
-    yields the repeat that has seen its twin).  Rows without a code carry
-    driverId ``'0'`` after the fill; their newest row is found with a global
-    ``max_by``, which aggregates map-side and never gathers the rows.
+    yields the repeat that has seen its twin); rows without a code carry
+    driverId ``'0'`` after the fill and compete by start order.  One grouped
+    ``max_by`` over the marked rows and the code-less rows does both in a
+    single pass; it combines map-side, so the code-less group never gathers.
     """
-    known = marked_features.where(F.col("is_latest_start")).select(*SNAPSHOT_COLUMNS)
     order_key = F.struct(*[F.col(c) for c in START_ORDER],
                          *[F.col(c) for c in schemas.FORM_COLUMNS], F.col("constructorId"))
-    unknown = (marked_features
-               .where(~F.col("is_latest_start") & (F.col("driverId") == F.lit("0")))
-               .groupBy("driverId")
-               .agg(F.max_by(F.struct(*SNAPSHOT_COLUMNS[1:]), order_key).alias("r"))
-               .select("driverId", *[F.col(f"r.{c}").alias(c) for c in SNAPSHOT_COLUMNS[1:]]))
-    # A real driver coded '0' would already have its marked row; keep one row per code.
-    unknown = unknown.join(known.select("driverId"), on="driverId", how="left_anti")
-    return known.unionByName(unknown)
+    candidates = marked_features.where(
+        F.col("is_latest_start") | (F.col("driverId") == F.lit("0")))
+    return (candidates.groupBy("driverId")
+            .agg(F.max_by(F.struct(*SNAPSHOT_COLUMNS[1:]), order_key).alias("r"))
+            .select("driverId", *[F.col(f"r.{c}").alias(c) for c in SNAPSHOT_COLUMNS[1:]]))
 
 
 # --- Expected results as DuckDB SQL ------------------------------------------
