@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock import schemas
+from paddock.functions.scoring import standin_score
 from paddock.operators import (
     asof, entrants, form, ingest, metrics, model, ranking, schedule, split, upsert, validation,
 )
-from paddock.functions.scoring import standin_score
 from paddock.plans import tables, training
-from paddock.sources import landed, storage
+from paddock.sources import csv_tables, landed, storage
 
 # --- ingest and validation -------------------------------------------------
 
@@ -27,6 +28,7 @@ def ingest_results(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def conventional_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar rows the ingest stamps onto results."""
     return ingest.conventional_events(landed.event_schedule(spark, source_dir))
 
 
@@ -53,13 +55,16 @@ def duplicate_result_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current row per race and driver over everything landed, in one pass.
+    :func:`paddock.plans.incremental.upsert_results` keeps the same table by
+    merging each run's newly landed rows into the stored one."""
     events = ingest.conventional_events(landed.event_schedule(spark, source_dir))
     raw = ingest.season_range(landed.race_results(spark, source_dir))
     return upsert.current_rows(ingest.typed_results(events, raw, extra=["landed_at"]))
 
 
 def csv_roundtrip_results(spark: SparkSession, source_dir: str) -> DataFrame:
-    from paddock.sources import csv_tables
+    """Write the results table as headed CSV into a new folder and read it back."""
     folder = storage.new_version(f"{storage.dataset_dir(spark, source_dir)}/results_csv")
     csv_tables.write_csv(tables.results(spark, source_dir), folder)
     storage.commit(spark, folder)
@@ -199,7 +204,6 @@ def train_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     fitted = training.trained_model(spark, source_dir)
     gbt = fitted.stages[-1]
     importances = gbt.featureImportances.toArray().tolist()
-    from paddock import schemas
     rows = [(name, float(imp), gbt.getNumTrees, gbt.getOrDefault("maxDepth"),
              float(gbt.getOrDefault("stepSize")))
             for name, imp in zip(schemas.MODEL_INPUTS, importances)]
