@@ -53,3 +53,17 @@ def test_binned_auc_close_on_real_scores(spark, sf01):
     exact = metrics.roc_auc(rows).first().roc_auc
     approx = metrics.roc_auc_binned(rows).first().roc_auc
     assert abs(approx - exact) <= 0.01 * exact
+
+
+def test_roc_auc_equals_pair_count(spark):
+    import random
+    rnd = random.Random(11)
+    # Made-up scores with many ties, checked against counting every pair.
+    rows = [(1 if rnd.random() < 0.2 else 0, round(rnd.random(), 2)) for _ in range(400)]
+    pos = [s for y, s in rows if y == 1]
+    neg = [s for y, s in rows if y == 0]
+    wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+    df = spark.createDataFrame(rows, "is_winner int, score double")
+    got = metrics.roc_auc(df).first()
+    assert (got.positives, got.negatives) == (len(pos), len(neg))
+    assert got.roc_auc == pytest.approx(wins / (len(pos) * len(neg)))

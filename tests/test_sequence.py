@@ -78,3 +78,37 @@ def test_several_values_frame_size_and_last_row(spark):
     a = sorted((tuple(r) for r in got.select(*cols).collect()), key=repr)
     b = sorted((tuple(r) for r in exp.select(*cols).collect()), key=repr)
     assert a == b
+
+
+def test_random_layouts(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=8, deadline=None)
+    @given(st.lists(st.tuples(st.sampled_from(["a", "b", "hot", "hot", "hot"]),
+                              st.integers(0, 20), st.floats(0, 30, allow_nan=False),
+                              st.booleans()), min_size=1, max_size=120),
+           st.integers(1, 12), st.integers(1, 4))
+    def check(rows, partitions, n):
+        data = [(g, o, i, v, f) for i, (g, o, v, f) in enumerate(rows)]
+        df = spark.createDataFrame(data, "g string, o int, tie int, v double, f boolean")
+        got = sequence.preceding_frame(df, ["g"], ["o", "tie"], ["v"], n, sums={"s": "v"},
+                                       flag="f", count="c", partitions=partitions)
+        # brute force, in Python
+        expected = {}
+        for g in {r[0] for r in data}:
+            seq = sorted((r for r in data if r[0] == g), key=lambda r: (r[1], r[2]))
+            counted = []
+            for r in seq:
+                last = counted[-n:]
+                expected[r[2]] = (sum(last) if last else None, len(counted))
+                if r[4]:
+                    counted.append(r[3])
+        for r in got.collect():
+            s, c = expected[r.tie]
+            assert r.c == c
+            assert (r.s is None) == (s is None)
+            if s is not None:
+                assert abs(r.s - s) < 1e-9
+
+    check()
