@@ -27,3 +27,17 @@ def test_driver_form_is_one_window_without_python(spark, sf001):
 def test_top_three_limits_each_race_before_the_shuffle(spark, sf001):
     plan = _plan(jobs.top_contenders(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_no_window_gathers_everything_in_one_task(spark, sf001):
+    jobs_to_check = [jobs.build_features, jobs.as_of_form, jobs.latest_driver_form,
+                     jobs.season_schedule, jobs.top_contenders, jobs.entrant_features]
+    for job in jobs_to_check:
+        lines = _plan(job(spark, sf001)).splitlines()
+        windows = [i for i, line in enumerate(lines) if line.endswith(") Window")]
+        assert windows or job is not jobs.build_features
+        for i in windows:
+            args = next(line for line in lines[i:] if line.startswith("Arguments:"))
+            assert "], [], [" not in args, (job.__name__, args)
+        assert "Exchange SinglePartition" not in "\n".join(
+            line for line in lines if "Window" in line), job.__name__
