@@ -146,6 +146,33 @@ def roc_auc_binned(scored: DataFrame, label: str = "is_winner", score: str = "sc
     return _auc_row(terms)
 
 
+def scores_by_group(scored: DataFrame, group: list[str], label: str = "is_winner",
+                    score: str = "score") -> DataFrame:
+    """Per group: rows, winners, accuracy and exact ROC area (null without both classes).
+
+    Counts per (group, distinct score) first; the negatives below each score are
+    a running total within each group on the range-split sequence operator, so
+    a group holding most rows is still spread over many tasks.
+    """
+    y = F.col(label) == 1
+    per_score = scored.groupBy(*group, F.col(score).alias("s")).agg(
+        F.sum(y.cast("long")).alias("pos"), F.sum((~y).cast("long")).alias("neg"),
+        F.sum(((F.col(score) > F.lit(THRESHOLD)).cast("int") == F.col(label)).cast("long"))
+        .alias("hits"))
+    below = sequence.preceding_sum(per_score, group=group, order=["s"], value="neg", n=1,
+                                   out="_unused", total_out="neg_below")
+    totals = below.groupBy(*group).agg(
+        F.sum(F.col("pos") * (F.lit(2.0) * F.col("neg_below") + F.col("neg"))).alias("twice"),
+        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
+        F.sum("hits").alias("correct"))
+    rows = F.col("positives") + F.col("negatives")
+    auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
+                 F.col("twice") / (F.lit(2.0) * F.col("positives") * F.col("negatives")))
+    return totals.select(*group, rows.cast("long").alias("rows"),
+                         F.col("positives").cast("long").alias("winners"),
+                         (F.col("correct") / rows).alias("accuracy"), auc.alias("roc_auc"))
+
+
 # --- Expected results as DuckDB SQL ------------------------------------------
 # The held-out rows scored by the fixed stand-in score
 # (form + 11) / (form + 11 + 13 * max(grid, 1)), predicted positive above 0.5.

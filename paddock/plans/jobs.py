@@ -229,6 +229,14 @@ def model_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     return both.select("season", "round", "driverId", "p_fitted", "p_loaded")
 
 
+def holdout_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Model quality per held-out season: rows, winners, accuracy and ROC area."""
+    fitted = training.trained_model(spark, source_dir)
+    scored = training.scored_test_rows(spark, source_dir, fitted).withColumnRenamed(
+        "win_probability", "score")
+    return metrics.scores_by_group(scored, ["season"])
+
+
 def _predict(spark: SparkSession, source_dir: str, rows: DataFrame) -> DataFrame:
     fitted = training.trained_model(spark, source_dir)
     return ranking.top_contenders(model.win_probability(fitted, rows, "p"), probability="p")

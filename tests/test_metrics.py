@@ -67,3 +67,20 @@ def test_roc_auc_equals_pair_count(spark):
     got = metrics.roc_auc(df).first()
     assert (got.positives, got.negatives) == (len(pos), len(neg))
     assert got.roc_auc == pytest.approx(wins / (len(pos) * len(neg)))
+
+
+def test_scores_by_group_equal_each_group_alone(spark, sf01):
+    from pyspark.sql import functions as F
+    from paddock.plans import training
+    rows = training.standin_test_rows(spark, sf01).cache()
+    got = {r.season: r for r in metrics.scores_by_group(rows, ["season"]).collect()}
+    seasons = [r.season for r in rows.select("season").distinct().collect()]
+    assert sorted(got) == sorted(seasons)
+    for season in seasons:
+        alone = rows.where(F.col("season") == season)
+        auc = metrics.roc_auc(alone).first()
+        acc = metrics.accuracy(alone).first()
+        assert got[season].rows == acc.rows
+        assert got[season].winners == auc.positives
+        assert got[season].accuracy == pytest.approx(acc.accuracy)
+        assert got[season].roc_auc == pytest.approx(auc.roc_auc)

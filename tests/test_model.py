@@ -82,3 +82,10 @@ def test_train_classifier_describes_the_fit(evaluation, spark, sf01):
                                          "constructor_form_points", "avg_positions_gained"]
     assert all(r.trees == 100 and r.max_depth == 3 for r in rows)
     assert sum(r.importance for r in rows) == pytest.approx(1.0)
+
+
+def test_holdout_by_season_adds_up(evaluation, spark, sf01):
+    rows = jobs.holdout_by_season(spark, sf01).collect()
+    assert sum(r.rows for r in rows) == evaluation.test_rows
+    assert sum(r.winners for r in rows) == evaluation.test_winners
+    assert all(0.0 <= r.roc_auc <= 1.0 and 0.0 <= r.accuracy <= 1.0 for r in rows)
