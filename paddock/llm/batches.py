@@ -64,6 +64,30 @@ def slices(batches: Iterable[pa.RecordBatch], text: str,
             first = last
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str],
+                 least_rows: int = 1) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of whole groups from rows sorted by ``keys``, and where each group begins (and the last ends)."""
+    held: list[pa.RecordBatch] = []
+
+    def cut(table: pa.Table) -> np.ndarray:
+        values = [table.column(k).to_numpy() for k in keys]
+        changes = np.any([v[1:] != v[:-1] for v in values], axis=0)
+        return np.concatenate(([0], np.flatnonzero(changes) + 1, [len(table)]))
+
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= least_rows:
+            table = pa.Table.from_batches(held)
+            cuts = cut(table)
+            last = int(cuts[-2])
+            if last:  # the last group may go on in the next batch
+                yield table.slice(0, last), cuts[:-1]
+                held = table.slice(last).to_batches()
+    if sum(map(len, held)):
+        table = pa.Table.from_batches(held)
+        yield table, cut(table)
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offsets at which each text begins (one more at the end)."""
     column = pc.fill_null(column, "") if column.null_count else column

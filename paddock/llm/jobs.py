@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import byte_bpe, decontamination, line_dedup, repetition, simhash, token_files, toxicity, warc
+from paddock.llm import byte_bpe, decontamination, html_text, line_dedup, repetition, simhash, substring_dedup, token_files, toxicity, warc
 from paddock.sources.storage import work_dir
 
 END_ID = 2
@@ -86,3 +86,14 @@ def byte_bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold benchmark items, word for word or paraphrased, with the items."""
     return decontamination.leaks(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove passages of 13 words or more that an earlier document has, and digest what is left."""
+    found = substring_dedup.remove_repeats(read(spark, source_dir, "documents"), new_folder(spark, "passages"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of all pages."""
+    return html_text.add_main_text(read(spark, source_dir, "pages"), html_text.train(), keep=["page_id", "url"])

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.batches import add_columns
+from paddock.llm.batches import add_columns, whole_groups
 from paddock.llm.components import connected_components
 
 # Nodes of one shard above which it is split; each pair of its parts gets a tree.
@@ -105,27 +105,15 @@ def smallest_linked(values: np.ndarray, radius: int) -> np.ndarray:
 
 def _shard_links(radius: int):
     def run(batches):
-        held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-            keys = np.stack([table.column(k).to_numpy() for k in ("pair", "bits", "part")])
-            cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
-            last = int(cuts[-1]) if len(cuts) else 0
-            held = table.slice(last).combine_chunks().to_batches()[0]  # may go on in the next batch
-            if last:
-                yield links(table, np.append(0, cuts))
-        if held is not None:
-            yield links(pa.Table.from_batches([held]), np.array([0, len(held)]))
-
-    def links(table, cuts):
-        node = table.column("node").to_numpy()
-        value = table.column("fingerprint").to_numpy().view(np.uint64)
-        root = np.arange(len(node))
-        for a, b in zip(cuts, cuts[1:]):
-            if b > a + 1:
-                root[a:b] = a + smallest_linked(value[a:b], radius)
-        linked = np.flatnonzero(root != np.arange(len(node)))
-        return pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[root[linked]])], ["a", "b"])
+        for table, cuts in whole_groups(batches, ["pair", "bits", "part"]):
+            node = table.column("node").to_numpy()
+            value = table.column("fingerprint").to_numpy().view(np.uint64)
+            root = np.arange(len(node))
+            for a, b in zip(cuts, cuts[1:]):
+                if b > a + 1:
+                    root[a:b] = a + smallest_linked(value[a:b], radius)
+            linked = np.flatnonzero(root != np.arange(len(node)))
+            yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[root[linked]])], ["a", "b"])
     return run
 
 
