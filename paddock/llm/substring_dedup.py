@@ -8,7 +8,7 @@ smallest hash, so equal windows meet in one shard and no document is compared
 with the whole corpus.  Neighbouring windows with one anchor travel as one
 segment.  Anchors of one document only are left out beforehand, by a bitmap of
 fixed size that may let some pass but loses none.  Equal segments are merged to
-the smallest id.  A shard then has an FM-index over its segments, as a wavelet
+the smallest id, first where they are cut and then in their shard.  A shard then has an FM-index over its segments, as a wavelet
 matrix of their word numbers; backward search for all windows at once gives the
 rows of the suffix array that match each in full, and so its earliest document.
 """
@@ -27,6 +27,8 @@ BITMAP_BITS = 1 << 26
 # Anchors with more occurrences have their windows sharded by the window itself.
 HOT_ANCHOR = 2000
 SHARD_SEGMENTS = 50_000
+# Different segments that a task merges before it passes them on.
+MERGED_SEGMENTS = 200_000
 
 
 def _anchors(hashed: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,10 +82,24 @@ def _repeated_anchors(texts: DataFrame, n: int) -> DataFrame:
 
 
 def _segments(texts: DataFrame, n: int, repeated: np.ndarray, hot: np.ndarray) -> DataFrame:
-    """Runs of neighbouring windows with one repeated anchor: shard, words, document and first word."""
+    """Runs of neighbouring windows with one repeated anchor.
+
+    One row per run has its shard, key, document and place, without words; one
+    row per different run of a task has its words and the smallest document id.
+    """
     spread = texts.sparkSession.sparkContext.broadcast((repeated, hot))
 
+    def merged(least: dict) -> pa.RecordBatch:
+        shard, key, spans = zip(*least) if least else ((), (), ())
+        none = pa.nulls(len(least), pa.int64())
+        return pa.RecordBatch.from_arrays([
+            pa.array(shard, pa.int64()), pa.array(key, pa.int64()), pa.array(spans, pa.binary()).cast(pa.string()),
+            pa.array(least.values(), pa.int64()), none, none.cast(pa.int32()), none.cast(pa.int32())], names)
+
     def run(batches):
+        from xxhash import xxh64_intdigest
+
+        least: dict[tuple[int, int, bytes], int] = {}
         for part in slices(batches, "text"):
             data, offsets = utf8(part.column("text"))
             starts, ends, first = words(data, offsets)
@@ -98,12 +114,23 @@ def _segments(texts: DataFrame, n: int, repeated: np.ndarray, hot: np.ndarray) -
             flat = data.tobytes()
             spans = [b" ".join(flat[a:b].split()) for a, b in
                      zip(starts[at[begin]].tolist(), ends[at[last] + n - 1].tolist())]
+            keys = np.fromiter(map(xxh64_intdigest, spans), np.uint64, len(spans)).view(np.int64)
+            ids = part.column("id").take(pa.array(text[begin]))
+            for entry, i in zip(zip(shard[begin].tolist(), keys.tolist(), spans), ids.to_pylist()):
+                if i < least.get(entry, i + 1):
+                    least[entry] = i
             yield pa.RecordBatch.from_arrays([
-                pa.array(shard[begin]), pa.array(spans, pa.binary()).cast(pa.string()),
-                part.column("id").take(pa.array(text[begin])), part.column("row").take(pa.array(text[begin])),
-                pa.array((at - first[text])[begin].astype(np.int32))], ["shard", "words", "id", "row", "start"])
+                pa.array(shard[begin]), pa.array(keys), pa.nulls(len(begin), pa.string()), ids,
+                part.column("row").take(pa.array(text[begin])), pa.array((at - first[text])[begin].astype(np.int32)),
+                pa.array((last - begin + 1).astype(np.int32))], names)
+            if len(least) > MERGED_SEGMENTS:
+                yield merged(least)
+                least.clear()
+        yield merged(least)
 
-    return texts.mapInArrow(run, "shard bigint, words string, id bigint, row bigint, start int")
+    schema = "shard bigint, key bigint, words string, id bigint, row bigint, start int, windows int"
+    names = [c.split()[0] for c in schema.split(", ")]
+    return texts.mapInArrow(run, schema)
 
 
 class FMIndex:
@@ -164,20 +191,35 @@ def earliest(segments: pa.Array, ids: np.ndarray, n: int) -> list[np.ndarray]:
 
 def _shards(n: int):
     def run(batches):
-        for table, cuts in whole_groups(batches, ["shard"], SHARD_SEGMENTS):
-            ids, segments = table.column("id").to_numpy(), table.column("words").combine_chunks()
-            size = np.diff(cuts)
+        for table, _ in whole_groups(batches, ["shard"], SHARD_SEGMENTS):
+            shard, key = table.column("shard").to_numpy(), table.column("key").to_numpy()
+            new = np.flatnonzero(np.append(True, (shard[1:] != shard[:-1]) | (key[1:] != key[:-1])))
+            ids = np.minimum.reduceat(table.column("id").to_numpy(), new)  # equal segments of different tasks
+            shard, key = shard[new], key[new]
+            size = np.diff(np.flatnonzero(np.concatenate(([True], shard[1:] != shard[:-1], [True]))))
             several = np.flatnonzero(np.repeat(size > 1, size))  # alone in its shard, a segment is its own earliest
             found = [None] * len(ids)
             if len(several):
-                for i, least in zip(several, earliest(segments.take(pa.array(several)), ids[several], n)):
+                segments = table.column("words").combine_chunks().take(pa.array(new[several]))
+                for i, least in zip(several, earliest(segments, ids[several], n)):
                     found[i] = least
-            yield pa.RecordBatch.from_arrays([
-                table.column("shard").combine_chunks(), table.column("key").combine_chunks(), pa.array(ids),
-                pa.array(found, pa.list_(pa.int64()))], ["shard", "key", "first", "earliest"])
+            yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(key), pa.array(ids),
+                                              pa.array(found, pa.list_(pa.int64()))],
+                                             ["shard", "key", "first", "earliest"])
     return run
 
 
+def _marked(texts: DataFrame, bitmap: np.ndarray, marked: bool) -> DataFrame:
+    """The rows whose ``mark`` has its bit set, or those without."""
+    spread = texts.sparkSession.sparkContext.broadcast(bitmap)
+
+    def run(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(_has(spread.value, batch.column("mark").to_numpy()) == marked))
+
+    return texts.mapInArrow(run, texts.schema)
+
+
 def remove_repeats(df: DataFrame, folder: str, id_column: str = "doc_id", text: str = "text", n: int = 13) -> DataFrame:
     """One row per input row: its id, ``n_words``, ``n_removed``, and ``kept``, the other words joined by blanks.
 
@@ -193,16 +235,16 @@ def remove_repeats(df: DataFrame, folder: str, id_column: str = "doc_id", text:
     anchors = df.sparkSession.read.parquet(f"{folder}/anchors")
     _segments(known, n, _bitmap(anchors), _bitmap(anchors.where(F.col("times") > HOT_ANCHOR))).write.option(
         "compression", "zstd").parquet(f"{folder}/segments")
-    segments = df.sparkSession.read.parquet(f"{folder}/segments").withColumn("key", F.xxhash64("words"))
-    least = (segments.groupBy("shard", "key", "words").agg(F.min("id").alias("id"))
+    segments = df.sparkSession.read.parquet(f"{folder}/segments")
+    least = (segments.where("words is not null").select("shard", "key", "words", "id")
              .repartition("shard").sortWithinPartitions("shard", "key")
              .mapInArrow(_shards(n), "shard bigint, key bigint, first bigint, earliest array<bigint>"))
-    size = F.size(F.split("words", " ")) - (n - 1)
-    found = segments.select("shard", "key", "id", "row", "start", size.alias("size")).join(least, ["shard", "key"])
-    each = F.coalesce("earliest", F.array_repeat("first", F.col("size")))
+    found = segments.where("words is null").drop("words").join(least, ["shard", "key"])
+    each = F.coalesce("earliest", F.array_repeat("first", F.col("windows")))
     starts = F.filter(F.transform(each, lambda low, i: F.when(low < F.col("id"), F.col("start") + i)), F.isnotnull)
-    repeats = (found.select("id", "row", starts.alias("starts")).where(F.size("starts") > 0)
-               .groupBy("id", "row").agg(F.flatten(F.collect_list("starts")).alias("starts")))
+    (found.select("id", "row", starts.alias("starts")).where(F.size("starts") > 0)
+     .groupBy("id", "row").agg(F.flatten(F.collect_list("starts")).alias("starts")).write.parquet(f"{folder}/repeats"))
+    repeats = df.sparkSession.read.parquet(f"{folder}/repeats")
 
     def compute():
         def run(part):
@@ -218,5 +260,13 @@ def remove_repeats(df: DataFrame, folder: str, id_column: str = "doc_id", text:
             return [list(x) for x in zip(*out)] or [[], [], []]
         return run
 
-    return add_columns(texts.join(repeats, ["id", "row"], "left"), "text", "n_words bigint, n_removed bigint, kept string",
-                       compute, keep=["id", "starts"]).select(F.col("id").alias(id_column), "n_words", "n_removed", "kept")
+    # Only texts that have something to remove are shuffled to meet it.
+    mark = F.xxhash64("id", "row")
+    texts = texts.withColumn("mark", mark)
+    bitmap = _bitmap(repeats.select(mark.alias("anchor")))
+    some = _marked(texts, bitmap, True).join(repeats, ["id", "row"], "left")
+    rest = _marked(texts, bitmap, False).withColumn("starts", F.lit(None).cast("array<int>"))
+    fields = "n_words bigint, n_removed bigint, kept string"
+    return (add_columns(some, "text", fields, compute, keep=["id", "starts"])
+            .union(add_columns(rest, "text", fields, compute, keep=["id", "starts"]))
+            .select(F.col("id").alias(id_column), "n_words", "n_removed", "kept"))
