@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # Bytes of words: all but blank, tab, line feed, vertical tab, form feed, carriage return.
 WORD_BYTES = np.ones(256, bool)

@@ -26,9 +26,9 @@ ANCHOR_WORDS = 5
 BITMAP_BITS = 1 << 26
 # Anchors with more occurrences have their windows sharded by the window itself.
 HOT_ANCHOR = 2000
-SHARD_SEGMENTS = 50_000
+SHARD_SEGMENTS = 15_000
 # Different segments that a task merges before it passes them on.
-MERGED_SEGMENTS = 200_000
+MERGED_SEGMENTS = 50_000
 
 
 def _anchors(hashed: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
