@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole-text pattern of a plain decimal number.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 INTEGER_PART = r"^([+-]?[0-9]+)"
 
 

@@ -50,24 +50,7 @@ def driver_start_window(spread_col: str = "_spread") -> Window:
         *[F.col(c).asc_nulls_first() for c in START_ORDER])
 
 
-# A driver with more starts than this is routed to the range-split sequence
-# operator instead of a single window task.
-HOT_GROUP_ROWS = 1_000_000
-
-
-def heavy_keys(df: DataFrame, key: str, threshold: int) -> list:
-    """Keys holding more than ``threshold`` rows (nulls aside).
-
-    One map-side-combined count per key; at most ``rows / threshold`` keys come
-    back, a bound that makes the result safe to broadcast.
-    """
-    counts = (df.where(F.col(key).isNotNull()).groupBy(key)
-              .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > threshold))
-    return [r[0] for r in counts.select(key).collect()]
-
-
-def with_driver_form(results: DataFrame, n: int = FORM_WINDOW, mark_latest: bool = False,
-                     hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def with_driver_form(results: DataFrame, n: int = FORM_WINDOW, mark_latest: bool = False) -> DataFrame:
     """Add driver form over the driver's up to ``n`` previous starts.
 
     Starts are ordered by season, round, grid, then position, points and status
@@ -76,21 +59,8 @@ def with_driver_form(results: DataFrame, n: int = FORM_WINDOW, mark_latest: bool
     ``mark_latest`` a boolean ``is_latest_start`` marks each driver's last start,
     taken from the same ordered pass so it agrees with the form values.
 
-    Drivers with more than ``hot_rows`` starts are split off and computed by
-    the range-split sequence operator; all others share one window pass.
+    A driver's starts are bounded by the races of a career, so one window serves all.
     """
-    hot = heavy_keys(results, "driverId", hot_rows)
-    if not hot:
-        return _windowed_driver_form(results, n, mark_latest)
-    hot_keys = results.sparkSession.createDataFrame([(k,) for k in hot], "driverId string")
-    cols = results.columns
-    hot_rows_df = results.join(F.broadcast(hot_keys), "driverId", "left_semi").select(*cols)
-    other_rows = results.join(F.broadcast(hot_keys), "driverId", "left_anti").select(*cols)
-    return _windowed_driver_form(other_rows, n, mark_latest).unionByName(
-        _ranged_driver_form(hot_rows_df, n, mark_latest))
-
-
-def _windowed_driver_form(results: DataFrame, n: int, mark_latest: bool) -> DataFrame:
     spread = "_spread"
     df = results.withColumn(spread, _spread_nulls("driverId", results))
     ordered = driver_start_window(spread)
@@ -108,27 +78,6 @@ def _windowed_driver_form(results: DataFrame, n: int, mark_latest: bool) -> Data
     return out.drop(spread)
 
 
-def _ranged_driver_form(results: DataFrame, n: int, mark_latest: bool) -> DataFrame:
-    """Driver form of drivers whose starts are too many for one task."""
-    cols = results.columns
-    df = results.withColumn("_gained", F.col("grid") - F.col("position"))
-    framed = sequence.preceding_frame(
-        df, group=["driverId"], order=[c for c in START_ORDER],
-        values=["points", "position", "_gained"], n=n,
-        sums={"_sum_points": "points", "_sum_position": "position", "_sum_gained": "_gained"},
-        frame_count="_in_frame", last="_last")
-    out = framed.withColumns({
-        "driver_form_points": F.col("_sum_points"),
-        "driver_form_position": F.col("_sum_position") / F.col("_in_frame"),
-        "avg_positions_gained": F.col("_sum_gained") / F.col("_in_frame"),
-    })
-    extra = ["is_latest_start"] if mark_latest else []
-    if mark_latest:
-        out = out.withColumn("is_latest_start", F.col("_last"))
-    return out.select(*cols, "driver_form_points", "driver_form_position",
-                      "avg_positions_gained", *extra)
-
-
 def driver_form(results: DataFrame, n: int = FORM_WINDOW) -> DataFrame:
     """Per result row: the driver's form going into that start (null when none)."""
     return with_driver_form(results, n).select(

@@ -161,15 +161,15 @@ def prediction_json(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def chronological_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    return split.chronological_split(tables.features(spark, source_dir))
+    return split.chronological_split(tables.labels(spark, source_dir))
 
 
 def split_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return split.split_counts(tables.features(spark, source_dir))
+    return split.split_counts(tables.labels(spark, source_dir))
 
 
 def class_weight(spark: SparkSession, source_dir: str) -> DataFrame:
-    return split.class_weight(tables.features(spark, source_dir))
+    return split.class_weight(tables.labels(spark, source_dir))
 
 
 def holdout_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -258,8 +258,7 @@ def predict_all_races(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def backtest_top3(spark: SparkSession, source_dir: str) -> DataFrame:
     results = tables.results(spark, source_dir)
-    feats = form.build_features(results)
-    test_races = split.test_rows(feats).select("season", "round").distinct()
+    test_races = split.test_rows(results).select("season", "round").distinct()
     firsts = tables.first_positions(spark, source_dir, with_team=True)
     races = test_races.join(firsts.select("season", "round").distinct(), on=["season", "round"],
                             how="left_semi")

@@ -1,12 +1,14 @@
 """Derived tables of one source folder, composed from the operators.
 
 Each function takes the session and the folder holding the landed tables and
-returns a lazy DataFrame; nothing here runs a Spark job.
+returns a DataFrame.  Tables with team form checkpoint the range-split team
+sequence when they are built; the others run no Spark job.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock.operators import entrants, form, ingest, schedule
 from paddock.sources import landed
@@ -14,7 +16,13 @@ from paddock.sources import landed
 
 def results(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.ingest_results(landed.event_schedule(spark, source_dir),
-                                 landed.race_results(spark, source_dir, skip_unreadable=True))
+                                 landed.race_results(spark, source_dir))
+
+
+def labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Season and winner label of every training row, without its form."""
+    return results(spark, source_dir).select(
+        "season", (F.col("position") == 1).cast("int").alias("is_winner"))
 
 
 def features(spark: SparkSession, source_dir: str, mark_latest: bool = False) -> DataFrame:

@@ -111,11 +111,10 @@ def standin_test_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return test.withColumn("score", standin_score(F.col("driver_form_points"), F.col("grid")))
 
 
-def evaluation(feats: DataFrame, fitted: PipelineModel) -> DataFrame:
+def evaluation(feats: DataFrame, scored: DataFrame) -> DataFrame:
     """One row: split sizes, class weight, accuracy and exact ROC area on the test seasons."""
     counts = split.split_counts(feats)
     weight = split.class_weight(feats).select("class_weight")
-    scored = model.win_probability(fitted, split.test_rows(feats), "score")
     winners = scored.agg(F.coalesce(F.sum(F.col(schemas.LABEL).cast("long")), F.lit(0))
                          .cast("long").alias("test_winners"))
     acc = metrics.accuracy(scored).select("accuracy")
@@ -132,12 +131,14 @@ def train_and_evaluate(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     feats = tables.features(spark, source_dir).checkpoint(eager=True)
     fitted = trained_model(spark, source_dir, reuse_saved=False, feats=feats)
-    result = evaluation(feats, fitted)
-    scored = model.win_probability(fitted, split.test_rows(feats), "score")
+    scored = (model.win_probability(fitted, split.test_rows(feats), "score")
+              .select(schemas.LABEL, "score").checkpoint())
+    result = evaluation(feats, scored)
     report = metrics.classification_report(scored)
     metrics_root = f"{storage.dataset_dir(spark, source_dir)}/metrics"
-    summary = result.first().asDict()
+    row = result.first()
+    summary = row.asDict()
     path = storage.new_version(metrics_root)
     report.write.mode("errorifexists").json(f"{path}/classification_report")
     storage.commit(spark, path, {"metrics": json.loads(json.dumps(summary, default=str))})
-    return result
+    return spark.createDataFrame([row], result.schema)

@@ -8,6 +8,7 @@ made by the operators reach the Parquet reader (pushed filters, pruned columns).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock import schemas
 
@@ -27,9 +28,8 @@ def read_landed(spark: SparkSession, source_dir: str, name: str,
                 skip_unreadable: bool = False) -> DataFrame:
     """Read one landed table with its fixed schema.
 
-    ``skip_unreadable`` makes the scan skip files that cannot be read, so one
-    broken race file does not fail the whole ingest; the races it held then
-    show up in the skipped-races report.
+    A file that cannot be read fails the job.  ``skip_unreadable`` leaves such
+    files out instead; ``unread_files`` lists what was left out.
     """
     reader = spark.read.schema(LANDED_TABLES[name])
     if skip_unreadable:
@@ -37,6 +37,19 @@ def read_landed(spark: SparkSession, source_dir: str, name: str,
     return reader.parquet(table_path(source_dir, name))
 
 
+def unread_files(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Files of a landed table (``path``) that give no row when unreadable ones are skipped."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+             .load(table_path(source_dir, name)).select("path"))
+    read = read_landed(spark, source_dir, name, skip_unreadable=True).select(
+        F.col("_metadata.file_path").alias("path")).distinct()
+
+    def plain(df: DataFrame) -> DataFrame:  # the two readers write the scheme with one or three slashes
+        return df.withColumn("key", F.regexp_replace(F.url_decode("path"), "^file:/+", "/"))
+
+    return plain(files).join(plain(read).select("key"), "key", "left_anti").select("path")
+
+
 def event_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_landed(spark, source_dir, "event_schedule")
 
@@ -69,8 +82,11 @@ def stream_path(spark: SparkSession, source_dir: str, name: str) -> str:
 
 def read_landed_stream(spark: SparkSession, source_dir: str, name: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed table as a stream of newly arriving files, with its fixed schema."""
-    reader = spark.readStream.schema(LANDED_TABLES[name])
+    """A landed table as a stream of newly arriving files, with its fixed schema.
+
+    Files count as new however old their timestamps are.
+    """
+    reader = spark.readStream.schema(LANDED_TABLES[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_path(spark, source_dir, name))

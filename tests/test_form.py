@@ -112,22 +112,3 @@ def test_team_mates_share_team_form(spark, sf001):
               .groupBy("season", "round", "constructorId")
               .agg(F.countDistinct("constructor_form_points").alias("n")))
     assert spread.where(F.col("n") > 1).count() == 0
-
-
-def test_hot_drivers_take_the_range_split_path(spark, sf001):
-    from paddock.plans import tables
-    results = tables.results(spark, sf001)
-    assert form.heavy_keys(results, "driverId", 50)
-    a = _features_set(form.with_driver_form(results, mark_latest=True, hot_rows=50))
-    b = _features_set(form.with_driver_form(results, mark_latest=True))
-    assert a == b
-
-
-def test_as_of_hot_drivers_take_the_range_split_path(spark, sf001):
-    from paddock.operators import asof
-    from paddock.plans import tables
-    results = tables.results(spark, sf001)
-    firsts = tables.first_positions(spark, sf001, with_team=True)
-    a = _features_set(asof.as_of_form(results, firsts, hot_rows=60))
-    b = _features_set(asof.as_of_form(results, firsts))
-    assert a == b

@@ -37,3 +37,17 @@ def test_utc_date_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert df.select(utc_date(F.lit(None).cast("timestamp")).alias("d")).first().d is None
+
+
+def test_trailing_line_feed_is_no_number(spark):
+    df = spark.createDataFrame([("3\n",)], "t string")
+    assert df.select(lenient_int("t"), lenient_double("t"), is_number("t")).first() == (0, 0.0, False)
+
+
+def test_json_strings_with_line_separators(spark):
+    import json
+
+    from paddock.functions.json_text import json_string
+    names = ["a b", "a\u0085b", "a\nb", 'a"b', "é"]  # made up
+    rows = spark.createDataFrame([(n,) for n in names], "t string").select(json_string(F.col("t"))).collect()
+    assert [json.loads(r[0]) for r in rows] == names
