@@ -35,10 +35,13 @@ PASSAGE_WORDS = 32
 # Of labelled rows, one in so many is kept from the counts to fit the curve, at most CURVE_ROWS in all.
 CURVE_SHARE = 5
 CURVE_ROWS = 20_000
+# Up to so many labels (some 30 bytes each) go to the texts; beyond that, labelled texts are shuffled to their labels.
+SENT_LABELS = 4_000_000
 
 PLAIN_WORD_BYTES = WORD_BYTES.copy()
 PLAIN_WORD_BYTES[[b for b in range(128) if not chr(b).isalnum()]] = False
 
+
 def _slots(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The slot of each word and of the word before it (0: none), and the first word of each text."""
     data, offsets = utf8(pc.utf8_lower(column))
@@ -135,6 +138,8 @@ def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
     """
     marks = (labels.where(F.col(label).isin(0, 1) & F.col(id_column).isNotNull())
              .select(F.col(id_column).alias("id"), F.col(label).cast("bigint").alias("toxic")))
+    if marks.limit(SENT_LABELS + 1).count() <= SENT_LABELS:
+        marks = F.broadcast(marks)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     held = F.pmod(F.xxhash64("id"), F.lit(CURVE_SHARE)) == 0
     models = estimate(texts.where(~held).join(marks.where(~held), "id").select("text", "toxic"))
