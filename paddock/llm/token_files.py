@@ -10,6 +10,8 @@ of a file before a text, so positions in the whole corpus need no second pass.
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 
 import numpy as np
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.batches import add_columns, ragged, slices, utf8, words
+from paddock.llm.batches import WORD_BYTES, add_columns, ragged, slices, utf8, words
 
 SCHEMA = "id bigint, shard int, shard_start bigint, n_tokens bigint, tokens array<int>"
 LAYOUT = {
@@ -32,13 +34,18 @@ LAYOUT = {
 # Words remembered by one worker; the memory starts anew when it is full.
 REMEMBERED = 1_000_000
 
+# Words of ASCII signs and Latin letters: composed as they are, and lower-cased one by one.
+LATIN = re.compile("[!-~\u00c0-\u00ff]+").fullmatch
+
 _encoders: dict[str, "WordEncoder"] = {}
 
 
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins characters across white space.
 
-    Each different word is encoded once and remembered.
+    Each different word is encoded once and remembered.  Where the tokenizer
+    lower-cases words and cuts them by a pattern, words of Latin letters and ASCII
+    signs are cut here, all in one pass, and the library only merges the pieces.
     """
 
     def __init__(self, path: str):
@@ -48,33 +55,65 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        special = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items()
-                   if t.special and not (t.lstrip or t.rstrip or t.single_word or t.normalized)]
-        self.between = min(special) if special else None
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.merger = self._merger()
         self.known: dict[bytes, bytes] = {}
 
+    def _merger(self):
+        """The tokenizer without its first steps, if these are the ones that ``_merge`` takes."""
+        import regex
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        made = json.loads(self.tokenizer.to_str())
+        before, cuts = ((made[k] or {}).get(f, []) for k, f in (
+            ("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")))
+        if ([x["type"] for x in before + cuts] != ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]
+                or before[1]["pattern"] != {"Regex": r"\s+"} or not cuts[0]["invert"] or cuts[0]["behavior"] != "Removed"
+                or cuts[1]["add_prefix_space"] or cuts[1]["use_regex"]):
+            return None
+        self.pieces = regex.compile(f" |{cuts[0]['pattern']['Regex']}")
+        self.letters = np.zeros((256, 2), "<u4")  # the characters that stand for each one's bytes
+        self.letters[:128, 0] = np.arange(128)
+        for k in range(0xC0, 0x100):
+            self.letters[k] = [ord(c) for c in self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(k))[0][0]]
+        merger = Tokenizer(self.tokenizer.model)
+        merger.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        return merger
+
+    def _merge(self, found: list[str]) -> list[bytes]:
+        """Ids of each word of ``LATIN`` characters."""
+        pieces = self.pieces.findall(" ".join(found).lower())
+        blank = np.fromiter((p == " " for p in pieces), bool, len(pieces))
+        points = self.letters[np.frombuffer(" ".join(pieces).encode("latin-1"), np.uint8)]
+        coded = self.merger.encode(points[points > 0].tobytes().decode("utf-32-le"), add_special_tokens=False)
+        word = np.cumsum(blank)[~blank][np.array(coded.word_ids, np.int64)]
+        cuts = np.searchsorted(word, np.arange(len(found) + 1)).tolist()
+        flat = np.array(coded.ids, "<i4").tobytes()
+        return [flat[4 * a:4 * b] for a, b in zip(cuts, cuts[1:])]
+
     def _learn(self, found: list[bytes]) -> None:
         texts = [w.decode("utf-8") for w in found]
-        if self.between is None or any(self.between[1] in t for t in texts):
-            coded = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, "<i4").tobytes()) for w, c in zip(found, coded))
-            return
-        # One call for all words, kept apart by a special token.
-        ids = np.array(self.tokenizer.encode(self.between[1].join(texts), add_special_tokens=False).ids, "<i4")
-        cuts = [-1, *np.flatnonzero(ids == self.between[0]).tolist(), len(ids)]
-        flat = ids.tobytes()
-        self.known.update((w, flat[4 * a + 4:4 * b]) for w, a, b in zip(found, cuts, cuts[1:]))
+        plain, other = [], []
+        for pair in zip(found, texts):
+            (plain if self.merger and LATIN(pair[1]) else other).append(pair)
+        if plain and any(t in "".join(w for _, w in plain) for t in self.added):
+            plain, other = [], plain + other
+        if plain:
+            self.known.update(zip([w for w, _ in plain], self._merge([t for _, t in plain])))
+        if other:
+            coded = self.tokenizer.encode_batch_fast([t for _, t in other], add_special_tokens=False)
+            self.known.update((w, np.array(c.ids, "<i4").tobytes()) for (w, _), c in zip(other, coded))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the offsets at which each text's begin."""
         data, offsets = utf8(column)
-        starts, _, first = words(data, offsets)
+        starts, ends, first = words(data, offsets)
         if not len(starts):
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
-        cuts = np.append(starts, len(data)) - starts[0]
+        cuts = np.concatenate(([0], np.cumsum(ends - starts)))
         pieces = pa.Array.from_buffers(pa.binary(), len(starts), [
-            None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data[starts[0]:])]).dictionary_encode()
-        different = pieces.dictionary.to_pylist()
+            None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data[WORD_BYTES[data]])]).dictionary_encode()
+        different = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
             self.known.clear()
         if new := [w for w in different if w not in self.known]:

@@ -8,6 +8,7 @@ import struct
 import tempfile
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,8 +146,20 @@ def test_site_lines_are_dropped_only_where_common(spark):
     assert got[100] == ("menu\nother",) and got[200] == (None,)
 
 
-def test_toxicity_ranks_held_out_texts(spark):
-    """Made-up words stand for ordinary and abusive language."""
+def test_words_are_encoded_as_the_library_encodes_whole_texts():
+    """Case, signs, contractions, other scripts, odd white space and the names of special tokens."""
+    encoder = token_files.WordEncoder(tokenizer("word_bpe_49k.json"))
+    odd = ["a<|startoftext|>b C", "İx ÀÉ it's 'S ''s x'LL 12a3 ß×÷ é ΑΣ a b \x1cq~ \x85 x", "", None,
+           "<|endoftext|>", " \n", "中文 日本 a b", "ÉtÉ ÿ ÝÞ¿ don't,,$$$ x²"]
+    ids, offsets = encoder.encode(pa.array(odd))
+    for text, a, b in zip(odd, offsets, offsets[1:]):
+        assert ids[a:b].tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("sent", [0, toxicity.SENT_LABELS])
+def test_toxicity_ranks_held_out_texts(spark, monkeypatch, sent):
+    """Made-up words stand for ordinary and abusive language; labels are sent to the texts or shuffled."""
+    monkeypatch.setattr(toxicity, "SENT_LABELS", sent)
     rng = random.Random(2)
     plain, bad = [f"w{k}" for k in range(400)], [f"bad{k}" for k in range(8)]
     rows = []
