@@ -156,10 +156,10 @@ def write_tokens(df: DataFrame, path: str, tokenizer_file: str, end_id: int, id_
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """The written rows with ``start``: the number of tokens of the corpus before each text."""
     rows = spark.read.schema(SCHEMA).parquet(path)
-    shards = rows.groupBy("shard").agg(F.sum("n_tokens").alias("size"))  # one row per file
+    shards = rows.groupBy("shard").agg(F.sum("n_tokens").alias("size"))  # one row per file: as many as the writing job had partitions
     before = F.sum("size").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
     shards = shards.select("shard", F.coalesce(before, F.lit(0)).alias("before"))
-    return rows.join(shards, "shard").select(
+    return rows.join(F.broadcast(shards), "shard").select(
         "id", (F.col("before") + F.col("shard_start")).alias("start"), "n_tokens", "tokens")
 
 
