@@ -1,17 +1,23 @@
 """Benchmark passages in documents, found by latent semantic retrieval.
 
-Documents are read in overlapping passages.  Passages and benchmark items are
-TF-IDF vectors, with document frequencies over all documents, and are compared
-in a latent space: the leading right singular vectors of the items, found by a
-randomised range finder whose sums Spark distributes.  An item is represented by
-its rarest words, so common words cost nothing.  Candidates with a high
-cosine are then checked word by word: a long common subsequence with the item,
-or for paraphrases a shorter one together with the item's answer.
+A document holds an item if, within a stretch of ``SPREAD`` times the item's
+length, most of the item's words stand in its order: 80%, or for paraphrases 60%
+together with the item's answer.
+
+Comparing every stretch word by word would take too long, so candidates are
+selected in latent spaces: the right singular vectors of the items' matrix of word
+counts.  The product of a stretch with an item there is the number of the item's
+words that the stretch covers, whatever else it contains.  A space is shared by few
+items and keeps every direction in which they differ, so the number is exact and
+no stretch that could hold an item is passed over.  An item's commonest words are
+left out, and what it needs of the others is lowered to match.
 """
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +29,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from paddock.llm.batches import hashes, slices, utf8, words
 from paddock.llm.toxicity import PLAIN_WORD_BYTES
 
-TERM_SLOTS = 1 << 17
-ITEM_TERMS = 8  # the rarest terms of each item make up the vocabulary
-RANK = 256
-STEP_WORDS = 32  # a passage is two steps long and overlaps the next by one
-LEAST_COSINE = 0.6
+STEP_WORDS = 32  # stretches begin at every step
+SPREAD = 2
 SAME = 0.8  # share of an item's words in order: a copy
 PARAPHRASE = 0.6  # enough if the answer is there too
-# Items compared at once: their words and vectors are what a task holds in memory.
-BLOCK_ITEMS = 20_000
+SPACE_ITEMS = 256  # items that share a latent space
+# Items compared in one pass over the documents: their spaces are what a task holds in memory.
+BLOCK_ITEMS = 4096
 
 
 def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,99 +45,6 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes(data, starts, ends), first
 
 
-def _slot(hashed: np.ndarray) -> np.ndarray:
-    return (hashed % np.uint64(TERM_SLOTS)).astype(np.int64)
-
-
-def document_frequencies(texts: DataFrame) -> np.ndarray:
-    """In how many texts each term slot occurs, and last the number of texts."""
-    def run(batches):
-        total = np.zeros(TERM_SLOTS + 1, np.int64)
-        for part in slices(batches, "text"):
-            hashed, first = _words(part.column("text"))
-            text = np.repeat(np.arange(len(part)), np.diff(first))
-            total += np.bincount(np.unique(text * TERM_SLOTS + _slot(hashed)) % TERM_SLOTS, minlength=TERM_SLOTS + 1)
-            total[-1] += len(part)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "texts"])
-
-    counts = (texts.select("text").mapInArrow(run, "slot bigint, texts bigint")
-              .groupBy("slot").agg(F.sum("texts").alias("texts")).toArrow().to_pandas())
-    return np.bincount(counts["slot"], counts["texts"], TERM_SLOTS + 1)
-
-
-@dataclass
-class Terms:
-    """The vocabulary: the row of each term slot (-1: none), and each row's weight."""
-
-    row: np.ndarray
-    weight: np.ndarray
-
-    def of(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Text number and vocabulary row of every word that is a term."""
-        hashed, first = _words(column)
-        row = self.row[_slot(hashed)]
-        some = np.flatnonzero(row >= 0)
-        return np.repeat(np.arange(len(column)), np.diff(first))[some], row[some]
-
-    def vectors(self, column: pa.Array, space: np.ndarray) -> np.ndarray:
-        """TF-IDF vectors of whole texts, times ``space`` (terms by dimensions)."""
-        text, row = self.of(column)
-        out = np.zeros((len(column), space.shape[1]))
-        np.add.at(out, text, self.weight[row, None] * space[row])
-        return out
-
-
-def vocabulary(items: DataFrame, frequencies: np.ndarray) -> Terms:
-    """The ``ITEM_TERMS`` rarest terms of each item, weighted by inverse document frequency."""
-    def run(batches):
-        chosen = np.zeros(TERM_SLOTS, bool)
-        for part in slices(batches, "text"):
-            hashed, first = _words(part.column("text"))
-            for a, b in zip(first, first[1:]):
-                slot = np.unique(_slot(hashed[a:b]))
-                chosen[slot[np.argsort(frequencies[slot], kind="stable")[:ITEM_TERMS]]] = True
-        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(chosen))], ["slot"])
-
-    slots = np.sort(items.select("text").mapInArrow(run, "slot bigint").distinct().toArrow().to_pandas()["slot"].to_numpy(np.int64))
-    row = np.full(TERM_SLOTS, -1, np.int32)
-    row[slots] = np.arange(len(slots))
-    return Terms(row, np.log((2 + frequencies[-1]) / (1 + frequencies[slots])))
-
-
-def latent_space(items: DataFrame, terms: Terms, rank: int, seed: int = 7) -> np.ndarray:
-    """Leading right singular vectors (terms by rank) of the items' TF-IDF matrix A.
-
-    Randomised range finder with one power step.  Each task adds up its items'
-    share of (A' A) X; only terms by rank numbers reach the driver.
-    """
-    size = len(terms.weight)
-    basis = np.random.default_rng(seed).standard_normal((size, rank))
-    for _ in range(2):
-        spread = items.sparkSession.sparkContext.broadcast((terms, basis))
-
-        def run(batches, spread=spread):
-            held, old = spread.value
-            total = np.zeros_like(old)
-            for part in slices(batches, "text"):
-                text, row = held.of(part.column("text"))
-                near = held.vectors(part.column("text"), old)
-                np.add.at(total, row, held.weight[row, None] * near[text])
-            used = np.flatnonzero(total.any(axis=1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(used), pa.array(list(total[used]), pa.list_(pa.float64()))], ["row", "x"])
-
-        sums = (items.select("text").mapInArrow(run, "row bigint, x array<double>")
-                .select("row", F.posexplode("x").alias("k", "x"))
-                .groupBy("row", "k").agg(F.sum("x").alias("x")).toArrow().to_pandas())
-        made = np.zeros((size, rank))
-        made[sums["row"], sums["k"]] = sums["x"]
-        basis, triangle = np.linalg.qr(made)
-        scale = np.abs(np.diag(triangle))
-        basis = basis[:, scale > 1e-9 * max(scale.max(initial=0), 1e-300)]  # fewer items than dimensions
-    return basis.astype(np.float32)
-
-
 class Sequence:
     """Words of which the longest common subsequence with other texts is asked for."""
 
@@ -159,52 +70,130 @@ class Sequence:
 
 
 @dataclass
-class Items:
-    """A block of benchmark items as every task holds it."""
+class Space:
+    """Some benchmark items and their latent space."""
 
     ids: list
     words: list[Sequence]
     answers: list[Sequence]
-    vectors: np.ndarray  # in the latent space, unit length, one column per item
-    terms: Terms
-    space: np.ndarray  # what each term adds to a passage's latent vector
+    steps: np.ndarray  # how many steps hold any stretch of an item's spread
+    need: np.ndarray  # how many of an item's terms a stretch that holds it covers at least
+    keys: np.ndarray  # sorted hashes of the terms
+    terms: np.ndarray  # terms by dimensions
+    items: np.ndarray  # dimensions by items
+
 
+def _least(size: int) -> int:
+    """The fewest words in order that count for an item of ``size`` words."""
+    return ceil(PARAPHRASE * size - 1e-9)
 
-def _matches(column: pa.Array, items: Items):
+
+def latent_space(ids: list, texts: list[str]) -> Space | None:
+    """The space of some items; None if none of them has a word."""
+    hashed, first = _words(pa.array(texts, pa.string()))
+    sentences = [t.rstrip(" .!?\n").replace("!", ".").replace("?", ".").rpartition(".")[2] for t in texts]
+    last, last_first = _words(pa.array(sentences, pa.string()))
+    some = np.flatnonzero(np.diff(first))
+    if not len(some):
+        return None
+    keys, column, frequency = np.unique(hashed, return_inverse=True, return_counts=True)
+    counts = np.zeros((len(some), len(keys)))
+    need = np.zeros(len(some), np.float32)
+    for row, i in enumerate(some):
+        size = int(first[i + 1] - first[i])
+        term, times = np.unique(column[first[i]:first[i + 1]], return_counts=True)
+        order = np.argsort(frequency[term], kind="stable")
+        term, times = term[order], times[order]
+        # Half of the least words must be among these, even if all that are left out are there.
+        enough = size - _least(size) // 2
+        kept = int(np.searchsorted(np.cumsum(times), enough)) + 1
+        counts[row, term[:kept]] = times[:kept]
+        need[row] = _least(size) - (size - times[:kept].sum())
+    used = np.flatnonzero(counts.any(axis=0))
+    left, scale, right = np.linalg.svd(counts[:, used], full_matrices=False)
+    rank = int((scale > 1e-6 * scale[0]).sum())  # equal items share a direction
+    sizes = np.diff(first)[some]
+    return Space(
+        [ids[i] for i in some],
+        [Sequence(hashed[first[i]:first[i + 1]].tolist()) for i in some],
+        [Sequence(last[last_first[i]:last_first[i + 1]].tolist()) for i in some],
+        (SPREAD * sizes + 2 * STEP_WORDS - 2) // STEP_WORDS, need, keys[used],
+        right[:rank].T.astype(np.float32), (left * scale)[:, :rank].T.astype(np.float32))
+
+
+def _spaces(batches):
+    """One pickled space for each ``SPACE_ITEMS`` rows."""
+    ids, texts = [], []
+
+    def made():
+        space = latent_space(ids, texts)
+        return pa.RecordBatch.from_arrays([pa.array([pickle.dumps(space)] if space else [], pa.binary())], ["space"])
+
+    for batch in batches:
+        for item, text in zip(batch.column("item").to_pylist(), batch.column("text").to_pylist()):
+            ids.append(item)
+            texts.append(text)
+            if len(ids) == SPACE_ITEMS:
+                yield made()
+                ids, texts = [], []
+    if ids:
+        yield made()
+
+
+def _share(found: list[int], item: Sequence, answer: Sequence) -> float:
+    """The largest share of the item that a stretch of ``found`` holds in order, 0 if none counts."""
+    least, best = _least(item.size), 0
+    if item.common(found, least) < least:
+        return 0.0
+    for a, word in enumerate(found):
+        if word in item.at:
+            stretch = found[a:a + SPREAD * item.size]
+            size = item.common(stretch, max(least, best + 1))
+            if size >= max(least, best + 1) and (
+                    size / item.size >= SAME or answer.common(stretch, answer.size) == answer.size):
+                best = size
+                if best == item.size:
+                    break
+    return best / item.size
+
+
+def _matches(hashed: np.ndarray, first: np.ndarray, space: Space):
     """(text, item, share of the item's words found in order) for every copy or paraphrase."""
-    hashed, first = _words(column)
-    sizes = np.diff(first)
-    steps = -(-sizes // STEP_WORDS)
-    step_of = np.repeat(np.cumsum(steps) - steps, sizes) + (np.arange(len(hashed)) - np.repeat(first[:-1], sizes)) // STEP_WORDS
-    row = items.terms.row[_slot(hashed)]
-    told = np.flatnonzero(row >= 0)
+    at = np.minimum(np.searchsorted(space.keys, hashed), len(space.keys) - 1)
+    told = np.flatnonzero(space.keys[at] == hashed)
     if not len(told):
         return
-    sums = np.zeros((int(steps.sum()) + 1, items.space.shape[1]), np.float32)
-    at, begins = np.unique(step_of[told], return_index=True)
-    sums[at] = np.add.reduceat(items.space[row[told]], begins, axis=0)
+    sizes = np.diff(first)
+    steps = -(-sizes // STEP_WORDS)
+    ends = np.cumsum(steps)
     text = np.repeat(np.arange(len(sizes)), steps)
-    follows = np.append(text[1:] == text[:-1], False)
-    passage = sums[:-1] + sums[1:] * follows[:, None]
-    length = np.linalg.norm(passage, axis=1)
-    near = passage @ items.vectors >= LEAST_COSINE * np.maximum(length, 1e-9)[:, None]
+    owner = np.searchsorted(first, told, "right") - 1
+    step = (ends - steps)[owner] + (told - first[owner]) // STEP_WORDS
+    # A word counts once a step, as often as the item has it.
+    step, term = np.divmod(np.unique(step * len(space.keys) + at[told]), len(space.keys))
+    used, begins, counts = np.unique(step, return_index=True, return_counts=True)
+    sums = space.terms[term[begins]]
+    for k in range(1, int(counts.max())):
+        more = np.flatnonzero(counts > k)
+        sums[more] += space.terms[term[begins[more] + k]]
+    covered = np.zeros((len(text) + 1, len(space.ids)), np.float32)
+    covered[used + 1] = np.rint(sums @ space.items)
+    np.cumsum(covered, axis=0, out=covered)
     best: dict[tuple[int, int], float] = {}
-    flat = None
-    for p, i in zip(*(x.tolist() for x in np.nonzero(near))):
-        t = int(text[p])
-        if best.get((t, i), 0) >= 1:
-            continue
-        if flat is None:
-            flat = hashed.tolist()
-        item = items.words[i]
-        begin = int(first[t]) + STEP_WORDS * (p - int(np.searchsorted(text, t)))
-        a, b = max(int(first[t]), begin - item.size), min(int(first[t + 1]), begin + 2 * STEP_WORDS + item.size)
-        share = item.common(flat[a:b], PARAPHRASE * item.size) / item.size
-        answer = items.answers[i]
-        if share >= SAME or share >= PARAPHRASE and answer.common(flat[a:b], answer.size) == answer.size:
-            best[t, i] = max(share, best.get((t, i), 0))
+    for length in np.unique(space.steps).tolist():
+        some = np.flatnonzero(space.steps == length)
+        mine = covered[:, some]
+        last = np.minimum(np.arange(len(text)) + length, ends[text])
+        for s, k in zip(*(x.tolist() for x in np.nonzero(mine[last] - mine[:-1] >= space.need[some]))):
+            t, i = int(text[s]), int(some[k])
+            if best.get((t, i), 0) < 1:
+                begin = int(first[t]) + STEP_WORDS * (s - int(ends[t] - steps[t]))
+                found = hashed[begin:min(begin + STEP_WORDS * length, int(first[t + 1]))].tolist()
+                share = _share(found, space.words[i], space.answers[i])
+                if share:
+                    best[t, i] = max(share, best.get((t, i), 0))
     for (t, i), share in best.items():
-        yield t, i, share
+        yield t, space.ids[i], share
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text: str = "text",
@@ -218,43 +207,26 @@ def leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     items = benchmark.select(F.col(item_column).alias("item"), F.col(text).alias("text")).where("text is not null")
-    frequencies = document_frequencies(texts)
     n_items = items.count()
-    terms = vocabulary(items, frequencies)
-    space = latent_space(items, terms, min(RANK, n_items, len(terms.weight)))
     blocks = max(1, -(-n_items // BLOCK_ITEMS))
     schema = f"{id_column} {texts.schema['id'].dataType.simpleString()}, " \
              f"{item_column} {items.schema['item'].dataType.simpleString()}, share double"
     item_type = to_arrow_type(items.schema["item"].dataType)
     found = None
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).toArrow().to_pandas()
-        spread = spark.sparkContext.broadcast(_prepare(rows, terms, space))
+        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
+        made = rows.coalesce(max(1, n_items // blocks // SPACE_ITEMS)).mapInArrow(_spaces, "space binary").collect()
+        spread = spark.sparkContext.broadcast([pickle.loads(r.space) for r in made])
 
         def run(batches, spread=spread):
-            held = spread.value
             for part in slices(batches, "text"):
-                hits = list(_matches(part.column("text"), held)) if held.ids else []
+                hashed, first = _words(part.column("text"))
+                hits = [hit for space in spread.value for hit in _matches(hashed, first, space)]
                 yield pa.RecordBatch.from_arrays([
                     part.column("id").take(pa.array([t for t, _, _ in hits], pa.int64())),
-                    pa.array([held.ids[i] for _, i, _ in hits], item_type),
+                    pa.array([i for _, i, _ in hits], item_type),
                     pa.array([s for _, _, s in hits], pa.float64())], [id_column, item_column, "share"])
 
         part = texts.mapInArrow(run, schema)
         found = part if found is None else found.union(part)
     return found
-
-
-def _prepare(rows, terms: Terms, space: np.ndarray) -> Items:
-    column = pa.array(rows["text"].astype(str), pa.string())
-    hashed, first = _words(column)
-    sentences = [t.rstrip(" .!?\n").replace("!", ".").replace("?", ".").rpartition(".")[2] for t in rows["text"]]
-    last, last_first = _words(pa.array(sentences, pa.string()))
-    some = [i for i in range(len(rows)) if first[i + 1] > first[i]]
-    vectors = terms.vectors(column, space)[some]
-    return Items(
-        [rows["item"].tolist()[i] for i in some],
-        [Sequence(hashed[first[i]:first[i + 1]].tolist()) for i in some],
-        [Sequence(last[last_first[i]:last_first[i + 1]].tolist()) for i in some],
-        (vectors / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]).T.astype(np.float32),
-        terms, (space * terms.weight[:, None]).astype(np.float32))

@@ -194,6 +194,64 @@ def test_leaks_are_found_and_clean_texts_left(spark):
     assert decontamination.leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def in_order(a, b):
+    """Length of the longest common subsequence."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        before = 0
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], before + 1 if x == y else max(row[j], row[j - 1])
+    return row[-1]
+
+
+def brute_leaks(texts, items):
+    """All (text, item) with 80% of an item, or 60% and its answer, in order within twice its length."""
+    out = set()
+    for t, text in enumerate(texts):
+        have = set(text)
+        for i, (item, answer) in enumerate(items):
+            n = len(item)
+            if 10 * sum(w in have for w in item) < 6 * n:
+                continue
+            for a in range(len(text)):
+                part = text[a:a + 2 * n]
+                if text[a] in item and 10 * sum(w in item for w in part) >= 6 * n:
+                    size = in_order(item, part)
+                    if 10 * size >= 8 * n or 10 * size >= 6 * n and in_order(answer, part) == len(answer):
+                        out.add((t, i))
+                        break
+    return out
+
+
+def large_benchmark():
+    """Made-up items that together hold every word of the texts, and texts with copies and paraphrases of some."""
+    rng = random.Random(3)
+    vocabulary = [f"w{k}" for k in range(4000)]
+    items = []
+    for _ in range(3000):
+        item = [rng.choice(vocabulary) for _ in range(rng.randint(15, 59))]
+        items.append((item, item[-4:]))
+    texts = [[rng.choice(vocabulary) for _ in range(250)] for _ in range(150)]
+    for i, text in enumerate(texts[:120]):
+        item, answer = items[i]
+        rest = item[:-4]
+        if i % 2:  # a paraphrase: other words for a third of those before the answer
+            rest = [f"other{k}" if k % 3 == 1 else w for k, w in enumerate(rest)]
+        at = rng.randrange(len(text))
+        text[at:at] = rest + answer
+    return texts, items
+
+
+def test_leaks_of_a_large_benchmark_equal_brute_force(spark):
+    texts, items = large_benchmark()
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(i, f"{' '.join(item[:-4])}. {' '.join(answer)}.")
+                                       for i, (item, answer) in enumerate(items)], "item_id bigint, text string")
+    want = brute_leaks(texts, items)
+    assert {(i, i) for i in range(120)} <= want
+    assert {(r.doc_id, r.item_id) for r in decontamination.leaks(docs, benchmark).collect()} == want
+
+
 def test_archive_round_trip(spark):
     long = "<p>é</p>" * 30
     pages = [(3, "http://a", long), (1, "http://b\r\nX: y", long), (2, None, "short"), (5, "u", "short"), (4, "v", None)]
