@@ -12,12 +12,14 @@ different words a word occurs in ordinary text).  Only what a class has beyond
 that is evidence, and a word unknown to both models gives none.  Models of word
 pairs are left out: their few counts per pair make held-out scores worse.
 
-Words are counted in hashed slots.  Counts cover every labelled row, and the
-model has the same size for any corpus.
+Words are counted by their full hash in a written table that grows with the
+corpus.  The commonest words go to every task; where there are more, the others
+are joined to the texts that hold them.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,9 +28,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.batches import WORD_BYTES, add_columns, hashes, slices, utf8, words
+from paddock.llm.batches import WORD_BYTES, add_columns, hashes, mix, slices, utf8, words
+from paddock.sources.storage import work_dir
 
-WORD_SLOTS = 1 << 20
 DISCOUNT = 1.0
 BACK_OFF = 0.95  # shared weight of the continuation counts
 PASSAGE_WORDS = 32
@@ -37,82 +39,146 @@ CURVE_SHARE = 5
 CURVE_ROWS = 20_000
 # Up to so many labels (some 30 bytes each) go to the texts; beyond that, labelled texts are shuffled to their labels.
 SENT_LABELS = 4_000_000
+# Up to so many words (12 bytes each) go to every task.
+SENT_WORDS = 4_000_000
 
 PLAIN_WORD_BYTES = WORD_BYTES.copy()
 PLAIN_WORD_BYTES[[b for b in range(128) if not chr(b).isalnum()]] = False
 
 
-def _slots(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The slot of each word and of the word before it (0: none), and the first word of each text."""
+def _hashed(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word, and the first word of each text."""
     data, offsets = utf8(pc.utf8_lower(column))
     starts, ends, first = words(data, offsets, PLAIN_WORD_BYTES)
-    slot = (hashes(data, starts, ends) % np.uint64(WORD_SLOTS - 1)).astype(np.int64) + 1
-    before = np.concatenate(([0], slot[:-1])) if len(slot) else slot
-    before[first[:-1][np.diff(first) > 0]] = 0
-    return slot, before, first
+    return hashes(data, starts, ends).view(np.int64), first
 
 
 def _count_pairs(batches):
     for part in slices(batches, "text"):
-        slot, before, first = _slots(part.column("text"))
+        word, first = _hashed(part.column("text"))
+        before = np.concatenate(([0], word[:-1])) if len(word) else word
+        before[first[:-1][np.diff(first) > 0]] = 0
         toxic = np.repeat(part.column("toxic").to_numpy(zero_copy_only=False), np.diff(first))
-        keys, counts = np.unique((before * WORD_SLOTS + slot) * 2 + toxic, return_counts=True)
-        yield pa.RecordBatch.from_arrays([
-            pa.array(keys >> 1), pa.array(np.where(keys & 1, counts, 0)), pa.array(np.where(keys & 1, 0, counts))],
-            ["pair", "toxic", "ordinary"])
+        _, at, pair = np.unique(mix(before.view(np.uint64)) ^ word.view(np.uint64), return_index=True, return_inverse=True)
+        all_, bad = np.bincount(pair, minlength=len(at)), np.bincount(pair, toxic, len(at)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(word[at]), pa.array(before[at]), pa.array(bad), pa.array(all_ - bad)],
+                                         ["word", "before", "toxic", "ordinary"])
 
 
 def count_words(labelled: DataFrame) -> DataFrame:
-    """Counts of each word's slot in (text, toxic) rows, at most ``WORD_SLOTS`` rows for any input.
+    """Counts of each word's hash in (text, toxic) rows.
 
     ``after``: the different words before it in ordinary texts.
     """
-    return (labelled.mapInArrow(_count_pairs, "pair bigint, toxic bigint, ordinary bigint")
-            .groupBy("pair").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-            .groupBy((F.col("pair") % WORD_SLOTS).cast("int").alias("slot"))
-            .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"),
-                 F.count_if(F.col("ordinary") > 0).alias("after")))
+    return (labelled.mapInArrow(_count_pairs, "word bigint, before bigint, toxic bigint, ordinary bigint")
+            .groupBy("word", "before").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+            .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"),
+                                 F.count_if(F.col("ordinary") > 0).alias("after")))
 
 
 @dataclass
-class ClassModels:
-    """The evidence of each word's slot, and the weights of the curve."""
-
-    word: np.ndarray
-    curve: np.ndarray | None = None  # of the evidence overall, in the densest passage, and 1
-
-    def evidence(self, column: pa.Array) -> np.ndarray:
-        """For each text the mean evidence a word, overall and in its densest passage (0 without words)."""
-        slot, _, first = _slots(column)
+class SentWords:
+    """Sorted hashes of the words that every task holds, and their evidence."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    def find(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The evidence of each word (0 if not held), and which are held."""
+        if not len(self.keys):
+            return np.zeros(len(word), np.float32), np.zeros(len(word), bool)
+        at = np.minimum(np.searchsorted(self.keys, word), len(self.keys) - 1)
+        held = self.keys[at] == word
+        return np.where(held, self.values[at], np.float32(0)), held
+
+    def evidence(self, column: pa.Array, joined: pa.Array | None = None) -> np.ndarray:
+        """For each text the mean evidence a word, overall and in its densest passage (0 without words).
+
+        ``joined`` lists for each text its other words that have evidence.
+        """
+        word, first = _hashed(column)
         out = np.zeros((len(column), 2))
-        if not len(slot):
+        if not len(word):
             return out
-        sums = np.concatenate(([0.0], np.cumsum(self.word[slot], dtype=np.float64)))
+        value, _ = self.find(word)
         sizes = np.diff(first)
+        if joined is not None and len(pairs := joined.flatten()):
+            salt = mix(np.arange(1, len(column) + 1, dtype=np.uint64)).view(np.int64)
+            owner = pc.list_parent_indices(joined).to_numpy()
+            keys = pairs.field("word").to_numpy() ^ salt[owner]
+            order = np.argsort(keys)
+            value = value + SentWords(keys[order], pairs.field("value").to_numpy()[order]).find(
+                word ^ np.repeat(salt, sizes))[0]
+        sums = np.concatenate(([0.0], np.cumsum(value, dtype=np.float64)))
         some = np.flatnonzero(sizes)
         begin, end = np.repeat(first[:-1], sizes), np.repeat(first[1:], sizes)
-        last = np.minimum(np.arange(len(slot)) + PASSAGE_WORDS, end)
+        last = np.minimum(np.arange(len(word)) + PASSAGE_WORDS, end)
         start = np.maximum(last - PASSAGE_WORDS, begin)
         out[some, 0] = (sums[first[1:]] - sums[first[:-1]])[some] / sizes[some]
         out[some, 1] = np.maximum.reduceat((sums[last] - sums[start]) / (last - start), first[:-1][some])
         return out
 
-    def score(self, column: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.evidence(column) @ self.curve[:2] + self.curve[2], -30, 30)))
 
+@dataclass
+class ClassModels:
+    """The evidence of all words, and the weights of the curve."""
 
-def estimate(labelled: DataFrame) -> ClassModels:
-    """The models of (text, toxic) rows; only the bounded table of slots reaches the driver."""
-    counts = count_words(labelled).toArrow().to_pandas()
-    toxic, ordinary, after = (np.bincount(counts["slot"], counts[c], WORD_SLOTS)
-                              for c in ("toxic", "ordinary", "after"))
-    shared = (after + 0.5) / (after + 0.5).sum()
+    sent: SentWords
+    others: DataFrame | None  # word, value: those that are joined to the texts
+    curve: np.ndarray | None = None  # of the evidence overall, in the densest passage, and 1
 
-    def model(count: np.ndarray) -> np.ndarray:
-        less = np.maximum(count - DISCOUNT, 0)
-        return (1 - BACK_OFF) * less / max(less.sum(), 1) + BACK_OFF * shared
 
-    return ClassModels(np.log(model(toxic) / model(ordinary)).astype(np.float32))
+def estimate(labelled: DataFrame) -> ClassModels:
+    """The models of (text, toxic) rows."""
+    spark = labelled.sparkSession
+    path = f"{work_dir(spark)}/llm/words-{uuid.uuid4().hex}"
+    count_words(labelled).write.parquet(path)
+    counts = spark.read.parquet(path)
+    less = {c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) for c in ("toxic", "ordinary")}
+    total = counts.agg(*[F.sum(x).alias(c) for c, x in less.items()], F.sum(F.col("after") + 0.5).alias("after")).first()
+    shared = BACK_OFF * (F.col("after") + 0.5) / F.lit(total.after or 1.0)
+    toxic, ordinary = ((1 - BACK_OFF) * x / F.lit(max(total[c] or 0.0, 1.0)) + shared for c, x in less.items())
+    # Words that neither class has beyond the discount give no evidence.
+    told = counts.where((F.col("toxic") > DISCOUNT) | (F.col("ordinary") > DISCOUNT)).select(
+        "word", F.log(toxic / ordinary).cast("float").alias("value"),
+        F.floor(8 * F.log2(F.col("toxic") + F.col("ordinary"))).alias("level"))
+    least, room = None, SENT_WORDS
+    for row in told.groupBy("level").count().orderBy(F.desc("level")).collect():
+        room -= row["count"]
+        if room < 0:
+            least = row["level"]
+            break
+    sent = told if least is None else told.where(F.col("level") > least)
+    table = sent.select("word", "value").toArrow()
+    keys, values = table.column("word").to_numpy(), table.column("value").to_numpy()
+    order = np.argsort(keys)
+    return ClassModels(SentWords(keys[order], values[order]),
+                       None if least is None else told.where(F.col("level") <= least).select("word", "value"))
+
+
+def _add_from_evidence(df: DataFrame, models: ClassModels, text: str, fields: str, function,
+                       keep: list[str] | None = None) -> DataFrame:
+    """``df`` with the columns ``fields`` that ``function`` makes of each text's evidence."""
+    spread = df.sparkSession.sparkContext.broadcast(models.sent)
+    keep = df.columns if keep is None else keep
+    if models.others is None:
+        return add_columns(df, text, fields, lambda: lambda part: function(
+            spread.value.evidence(part.column(text))), keep)
+
+    def unknown(batches):
+        for part in slices(batches, "text"):
+            word, first = _hashed(part.column("text"))
+            rest = np.flatnonzero(~spread.value.find(word)[1])
+            owner = part.column("key").to_numpy()[np.searchsorted(first, rest, "right") - 1]
+            yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(word[rest])], ["key", "word"])
+
+    # Equal texts have equal evidence, so a text's hash is its key and each of its words is joined once.
+    key = F.xxhash64(text)
+    joined = (df.select(key.alias("key"), F.col(text).alias("text")).mapInArrow(unknown, "key bigint, word bigint")
+              .distinct().join(models.others, "word")
+              .groupBy(F.col("key").alias("__key")).agg(F.collect_list(F.struct("word", "value")).alias("__joined")))
+    return add_columns(df.join(joined, key == F.col("__key"), "left"), text, fields, lambda: lambda part: function(
+        spread.value.evidence(part.column(text), part.column("__joined"))), [*keep, "__joined"]).drop("__joined")
 
 
 def fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -143,13 +209,8 @@ def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
     texts = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     held = F.pmod(F.xxhash64("id"), F.lit(CURVE_SHARE)) == 0
     models = estimate(texts.where(~held).join(marks.where(~held), "id").select("text", "toxic"))
-    spread = documents.sparkSession.sparkContext.broadcast(models)
-
-    def compute():
-        return lambda part: list(spread.value.evidence(part.column("text")).T)
-
-    rows = (add_columns(texts.where(held).join(marks.where(held), "id"), "text", "overall double, densest double",
-                        compute, keep=["id", "toxic"])
+    rows = (_add_from_evidence(texts.where(held).join(marks.where(held), "id"), models, "text",
+                               "overall double, densest double", lambda evidence: list(evidence.T), ["id", "toxic"])
             .orderBy(F.xxhash64("id", F.lit(1))).limit(CURVE_ROWS).toArrow().to_pandas())
     models.curve = fit_curve(rows[["overall", "densest"]].to_numpy(float), rows["toxic"].to_numpy(float))
     return models
@@ -157,9 +218,9 @@ def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
 
 def add_score(df: DataFrame, models: ClassModels, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add ``score``, 0 to 1, higher where a text is likelier toxic; empty texts score as texts without evidence."""
-    spread = df.sparkSession.sparkContext.broadcast(models)
+    curve = models.curve
 
-    def compute():
-        return lambda part: [spread.value.score(part.column(text))]
+    def score(evidence: np.ndarray) -> list[np.ndarray]:
+        return [1 / (1 + np.exp(-np.clip(evidence @ curve[:2] + curve[2], -30, 30)))]
 
-    return add_columns(df, text, "score double", compute, keep)
+    return _add_from_evidence(df, models, text, "score double", score, keep)

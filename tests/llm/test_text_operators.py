@@ -8,6 +8,7 @@ import struct
 import tempfile
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -204,6 +205,21 @@ def in_order(a, b):
     return row[-1]
 
 
+@pytest.mark.parametrize("sent", [0, 60, toxicity.SENT_WORDS])
+def test_every_word_has_its_own_evidence(spark, monkeypatch, sent):
+    """Made-up words: a rare abusive one keeps its evidence among very many others, and unknown ones have none."""
+    monkeypatch.setattr(toxicity, "SENT_WORDS", sent)
+    texts = [(" ".join(f"n{i}x{k} n{i}x{k}" for k in range(10_000)) + " common", 0) for i in range(20)]
+    texts += [("common slur slur", 1), ("common slur", 1)]
+    models = toxicity.estimate(spark.createDataFrame(texts, "text string, toxic bigint").repartition(8))
+    asked = spark.createDataFrame([(i, f"u{i}") for i in range(5000)] + [(-1, "slur"), (-2, "n3x7"), (-3, "slur"), (-4, None)],
+                                  "doc_id bigint, text string")
+    models.curve = np.array([1.0, 0.0, 0.0])
+    got = {r.doc_id: r.score for r in toxicity.add_score(asked, models).collect()}
+    assert len(got) == 5004 and all(got[i] == 0.5 for i in [*range(5000), -4])
+    assert got[-1] == got[-3] > 0.9 and got[-2] < 0.5
+
+
 def brute_leaks(texts, items):
     """All (text, item) with 80% of an item, or 60% and its answer, in order within twice its length."""
     out = set()
