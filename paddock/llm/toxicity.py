@@ -3,8 +3,9 @@
 Two word models, of toxic and of ordinary texts, are counted over all labelled
 rows.  A text's evidence is its log-likelihood under the toxic model less that
 under the ordinary one, per word: over the whole text, and over its densest
-passage, so that a few abusive lines in a long text count.  A logistic curve,
-fitted on rows that were not counted, turns both into a score.
+passage, so that a few abusive lines in a long text count.  A logistic curve turns
+both into a score.  It is fitted with models that leave out the rows it is fitted
+on; the models that score are then made from every labelled row.
 
 Rare expressions must not decide: most of either model's weight lies on one
 shared back-off distribution, the Kneser-Ney continuation counts (after how many
@@ -34,7 +35,7 @@ from paddock.sources.storage import work_dir
 DISCOUNT = 1.0
 BACK_OFF = 0.95  # shared weight of the continuation counts
 PASSAGE_WORDS = 32
-# Of labelled rows, one in so many is kept from the counts to fit the curve, at most CURVE_ROWS in all.
+# Of labelled rows, one in so many is left out of the first models to fit the curve, at most CURVE_ROWS in all.
 CURVE_SHARE = 5
 CURVE_ROWS = 20_000
 # Up to so many labels (some 30 bytes each) go to the texts; beyond that, labelled texts are shuffled to their labels.
@@ -58,22 +59,29 @@ def _count_pairs(batches):
         word, first = _hashed(part.column("text"))
         before = np.concatenate(([0], word[:-1])) if len(word) else word
         before[first[:-1][np.diff(first) > 0]] = 0
-        toxic = np.repeat(part.column("toxic").to_numpy(zero_copy_only=False), np.diff(first))
+        toxic, curve = (np.repeat(part.column(c).to_numpy(zero_copy_only=False), np.diff(first)) for c in ("toxic", "curve"))
         _, at, pair = np.unique(mix(before.view(np.uint64)) ^ word.view(np.uint64), return_index=True, return_inverse=True)
-        all_, bad = np.bincount(pair, minlength=len(at)), np.bincount(pair, toxic, len(at)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(word[at]), pa.array(before[at]), pa.array(bad), pa.array(all_ - bad)],
-                                         ["word", "before", "toxic", "ordinary"])
+        counts = np.bincount(pair * 4 + 2 * curve + toxic, minlength=4 * len(at)).reshape(-1, 4)
+        yield pa.RecordBatch.from_arrays([pa.array(word[at]), pa.array(before[at]), *map(pa.array, counts.T)],
+                                         ["word", "before", *COUNTS])
+
+
+# Of the rows the first models are made from, and of those that fit the curve.
+COUNTS = ["ordinary", "toxic", "curve_ordinary", "curve_toxic"]
 
 
 def count_words(labelled: DataFrame) -> DataFrame:
-    """Counts of each word's hash in (text, toxic) rows.
+    """Counts of each word's hash in (text, toxic, curve) rows: in all, and (``first_``) without those for the curve.
 
     ``after``: the different words before it in ordinary texts.
     """
-    return (labelled.mapInArrow(_count_pairs, "word bigint, before bigint, toxic bigint, ordinary bigint")
-            .groupBy("word", "before").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-            .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"),
-                                 F.count_if(F.col("ordinary") > 0).alias("after")))
+    sums = [F.sum(c).alias(c) for c in COUNTS]
+    every = {c: F.col(c) + F.col(f"curve_{c}") for c in ("toxic", "ordinary")}
+    return (labelled.mapInArrow(_count_pairs, "word bigint, before bigint, " + ", ".join(f"{c} bigint" for c in COUNTS))
+            .groupBy("word", "before").agg(*sums)
+            .groupBy("word").agg(
+                *[F.sum(x).alias(c) for c, x in every.items()], F.count_if(every["ordinary"] > 0).alias("after"),
+                *[F.sum(c).alias(f"first_{c}") for c in every], F.count_if(F.col("ordinary") > 0).alias("first_after")))
 
 
 @dataclass
@@ -128,14 +136,20 @@ class ClassModels:
     curve: np.ndarray | None = None  # of the evidence overall, in the densest passage, and 1
 
 
-def estimate(labelled: DataFrame) -> ClassModels:
-    """The models of (text, toxic) rows."""
+def write_counts(labelled: DataFrame) -> DataFrame:
+    """The counts of (text, toxic, curve) rows, as a written table."""
     spark = labelled.sparkSession
     path = f"{work_dir(spark)}/llm/words-{uuid.uuid4().hex}"
     count_words(labelled).write.parquet(path)
-    counts = spark.read.parquet(path)
+    return spark.read.parquet(path)
+
+
+def estimate(counts: DataFrame) -> ClassModels:
+    """The models of a table of words with their counts ``toxic``, ``ordinary`` and ``after``."""
     less = {c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) for c in ("toxic", "ordinary")}
-    total = counts.agg(*[F.sum(x).alias(c) for c, x in less.items()], F.sum(F.col("after") + 0.5).alias("after")).first()
+    seen = F.col("toxic") + F.col("ordinary") > 0
+    total = counts.agg(*[F.sum(x).alias(c) for c, x in less.items()],
+                       F.sum(F.when(seen, F.col("after") + 0.5)).alias("after")).first()
     shared = BACK_OFF * (F.col("after") + 0.5) / F.lit(total.after or 1.0)
     toxic, ordinary = ((1 - BACK_OFF) * x / F.lit(max(total[c] or 0.0, 1.0)) + shared for c, x in less.items())
     # Words that neither class has beyond the discount give no evidence.
@@ -208,10 +222,12 @@ def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
         marks = F.broadcast(marks)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     held = F.pmod(F.xxhash64("id"), F.lit(CURVE_SHARE)) == 0
-    models = estimate(texts.where(~held).join(marks.where(~held), "id").select("text", "toxic"))
-    rows = (_add_from_evidence(texts.where(held).join(marks.where(held), "id"), models, "text",
+    counts = write_counts(texts.join(marks, "id").select("text", "toxic", held.cast("bigint").alias("curve")))
+    first = estimate(counts.select("word", *[F.col(f"first_{c}").alias(c) for c in ("toxic", "ordinary", "after")]))
+    rows = (_add_from_evidence(texts.where(held).join(marks.where(held), "id"), first, "text",
                                "overall double, densest double", lambda evidence: list(evidence.T), ["id", "toxic"])
             .orderBy(F.xxhash64("id", F.lit(1))).limit(CURVE_ROWS).toArrow().to_pandas())
+    models = estimate(counts)
     models.curve = fit_curve(rows[["overall", "densest"]].to_numpy(float), rows["toxic"].to_numpy(float))
     return models
 

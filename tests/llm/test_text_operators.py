@@ -211,7 +211,8 @@ def test_every_word_has_its_own_evidence(spark, monkeypatch, sent):
     monkeypatch.setattr(toxicity, "SENT_WORDS", sent)
     texts = [(" ".join(f"n{i}x{k} n{i}x{k}" for k in range(10_000)) + " common", 0) for i in range(20)]
     texts += [("common slur slur", 1), ("common slur", 1)]
-    models = toxicity.estimate(spark.createDataFrame(texts, "text string, toxic bigint").repartition(8))
+    models = toxicity.estimate(toxicity.write_counts(spark.createDataFrame(
+        [(*row, 0) for row in texts], "text string, toxic bigint, curve bigint").repartition(8)))
     asked = spark.createDataFrame([(i, f"u{i}") for i in range(5000)] + [(-1, "slur"), (-2, "n3x7"), (-3, "slur"), (-4, None)],
                                   "doc_id bigint, text string")
     models.curve = np.array([1.0, 0.0, 0.0])
@@ -220,6 +221,15 @@ def test_every_word_has_its_own_evidence(spark, monkeypatch, sent):
     assert got[-1] == got[-3] > 0.9 and got[-2] < 0.5
 
 
+def test_every_labelled_row_is_counted(spark):
+    """Made-up texts with an abusive word of their own each: all of these words give evidence."""
+    rows = [(i, f"common words here slur{i} slur{i}" if i % 2 else "common words here", i % 2) for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    models = toxicity.train(df, df)
+    word, _ = toxicity._hashed(pa.array([f"slur{i}" for i in range(1, 60, 2)]))
+    assert (models.sent.find(word)[0] > 0).all()
+
+
 def brute_leaks(texts, items):
     """All (text, item) with 80% of an item, or 60% and its answer, in order within twice its length."""
     out = set()
