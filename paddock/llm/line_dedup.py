@@ -34,19 +34,15 @@ def site_lines(df: DataFrame, host: str = "source", text: str = "text", ratio: f
     A line counts if at least ``least_pages`` pages carry it and these are more
     than ``ratio`` of the host's pages.  Blank lines never count.
     """
-    lines = F.transform(F.split(text, "\n", -1), lambda line: F.xxhash64(F.trim(line)))
-    # A null among the lines counts the page itself.
-    marks = F.array_union(F.array_distinct(lines), F.array(F.lit(None).cast("bigint")))
-    marks = F.coalesce(marks, F.array(F.lit(None).cast("bigint")))
-    counts = (df.select(F.col(host).alias("host"), F.explode(marks).alias("line"))
-              .groupBy("host", "line").agg(F.count("*").alias("pages"))
-              .where((F.col("pages") >= least_pages) | F.col("line").isNull()))
-    kept = F.collect_list(F.when(F.col("line").isNotNull() & (F.col("line") != F.xxhash64(F.lit(""))),
-                                 F.struct("line", "pages")))
-    total = F.max(F.when(F.col("line").isNull(), F.col("pages")))
-    return (counts.groupBy("host").agg(kept.alias("lines"), total.alias("total"))
-            .select("host", F.filter("lines", lambda x: x["pages"] > ratio * F.col("total"))["line"].alias("dropped"))
-            .where(F.size("dropped") > 0))
+    lines = F.array_distinct(F.transform(F.split(text, "\n", -1), lambda line: F.xxhash64(F.trim(line))))
+    counts = (df.select(F.col(host).alias("host"), F.explode(lines).alias("line"))
+              .where(F.col("line") != F.xxhash64(F.lit("")))
+              .groupBy("host", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages))
+    totals = df.groupBy(F.col(host).alias("site")).agg(F.count("*").alias("total"))
+    # The ratio comes before the lists, so a list never holds more than the lines to drop.
+    return (counts.join(totals, F.col("host").eqNullSafe(F.col("site")))
+            .where(F.col("pages") > ratio * F.col("total"))
+            .groupBy("host").agg(F.collect_list("line").alias("dropped")))
 
 
 def drop_site_lines(df: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.1,

@@ -147,6 +147,15 @@ def test_site_lines_are_dropped_only_where_common(spark):
     assert got[100] == ("menu\nother",) and got[200] == (None,)
 
 
+def test_lists_of_site_lines_hold_only_what_is_dropped(spark):
+    """The ratio is applied before lines are gathered: no list is filtered afterwards."""
+    rows = [(i, f"menu\ngroup {i // 12}", None, None, None, "x") for i in range(240)]
+    found = line_dedup.site_lines(spark.createDataFrame(rows, DOCUMENTS))
+    assert [len(r.dropped) for r in found.collect()] == [1]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_list" in plan and "filter(" not in plan
+
+
 def test_words_are_encoded_as_the_library_encodes_whole_texts():
     """Case, signs, contractions, other scripts, odd white space and the names of special tokens."""
     encoder = token_files.WordEncoder(tokenizer("word_bpe_49k.json"))
