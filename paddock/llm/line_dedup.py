@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Fewer pages than this may share a line by chance.
+LEAST_PAGES = 4
+
 # Reference statement: the lines that are dropped, per host, with their shares.
 BOILERPLATE_LINES_SQL = """
 WITH lines AS (
@@ -23,12 +26,12 @@ totals AS (SELECT source, count(*) AS pages FROM documents GROUP BY source)
 SELECT l.source, l.line, count(*) AS with_line, any_value(t.pages) AS pages
 FROM lines l JOIN totals t ON l.source IS NOT DISTINCT FROM t.source
 GROUP BY l.source, l.line
-HAVING count(*) >= 10 AND count(*) > 0.1 * any_value(t.pages)
+HAVING count(*) >= 4 AND count(*) > 0.1 * any_value(t.pages)
 """
 
 
 def site_lines(df: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.1,
-               least_pages: int = 10) -> DataFrame:
+               least_pages: int = LEAST_PAGES) -> DataFrame:
     """One row per host with ``dropped``: the hashes of its boilerplate lines.
 
     A line counts if at least ``least_pages`` pages carry it and these are more
@@ -46,7 +49,7 @@ def site_lines(df: DataFrame, host: str = "source", text: str = "text", ratio: f
 
 
 def drop_site_lines(df: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.1,
-                    least_pages: int = 10) -> DataFrame:
+                    least_pages: int = LEAST_PAGES) -> DataFrame:
     """``df`` with the boilerplate lines of each host removed from ``text``; all rows stay.
 
     Other lines keep their order and repeats.  Rows without a host form one

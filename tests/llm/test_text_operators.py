@@ -147,6 +147,13 @@ def test_site_lines_are_dropped_only_where_common(spark):
     assert got[100] == ("menu\nother",) and got[200] == (None,)
 
 
+@pytest.mark.parametrize("pages", [5, 9, 30])
+def test_small_sites_lose_their_boilerplate(spark, pages):
+    rows = [(i, f"{'menu' if i < 5 else 'other'}\nbody {i}", None, "s", None, "x") for i in range(pages)]
+    got = by_id(line_dedup.drop_site_lines(spark.createDataFrame(rows, DOCUMENTS)), "text")
+    assert all(got[i] == (f"body {i}",) for i in range(5))
+
+
 def test_lists_of_site_lines_hold_only_what_is_dropped(spark):
     """The ratio is applied before lines are gathered: no list is filtered afterwards."""
     rows = [(i, f"menu\ngroup {i // 12}", None, None, None, "x") for i in range(240)]
