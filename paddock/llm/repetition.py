@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from paddock.llm.batches import add_columns, hashes, mix, utf8, windows, words
 
 # Share of a text's word characters inside word runs that occur more than once in it, by run length.
-RUN_LIMITS = {5: 0.40, 8: 0.35, 12: 0.30}
+# The first occurrence counts too, so these are twice the usual 15, 12 and 10% of repeats.
+RUN_LIMITS = {5: 0.30, 8: 0.24, 12: 0.20}
 # Share of characters in lines that repeat an earlier line.
-LINE_LIMIT = 0.30
+LINE_LIMIT = 0.20
 LEAST_WORDS = 50
 
 SYMBOLS = np.zeros(256, bool)

@@ -139,6 +139,15 @@ def test_repetition_counts_equal_brute_force(documents, texts):
         assert not (failed and got[i][6])
 
 
+@pytest.mark.parametrize("percent, kept", [(0, True), (10, True), (15, True), (22, False), (26, False), (30, False)])
+def test_repeated_passages_decide_the_verdict(percent, kept):
+    """Made-up texts of 1,000 equally long words, of which so many percent lie in a passage that occurs twice."""
+    passage = [f"p{k:04}" for k in range(percent * 5)]
+    text = " ".join(passage + [f"w{k:04}" for k in range(1000 - 2 * len(passage))] + passage)
+    *_, failed, verdict = repetition.measure(pa.array([text]))
+    assert not failed[0] and verdict[0] == kept
+
+
 def test_site_lines_are_dropped_only_where_common(spark):
     rows = [(i, f"menu\nbody {i}\n\nbody {i}", None, "big", None, "x") for i in range(40)]
     rows += [(100 + i, "menu\nother", None, "small", None, "x") for i in range(3)] + [(200, None, None, None, None, "x")]
