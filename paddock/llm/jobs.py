@@ -13,7 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import byte_bpe, decontamination, html_text, line_dedup, repetition, simhash, substring_dedup, token_files, toxicity, warc
+from paddock.llm import (
+    byte_bpe, decontamination, html_text, line_dedup, phrases, repetition, simhash, substring_dedup, token_counts,
+    token_files, toxicity, warc,
+)
 from paddock.sources.storage import work_dir
 
 END_ID = 2
@@ -97,3 +100,18 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of all pages."""
     return html_text.add_main_text(read(spark, source_dir, "pages"), html_text.train(), keep=["page_id", "url"])
+
+
+def ranked_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together most beyond chance."""
+    paths = phrases.count_phrases(read(spark, source_dir, "documents"), new_folder(spark, "phrases"), least=100)
+    return phrases.collocations(spark, paths, best=2000)
+
+
+def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact token counts of all documents, and which pass a context of 512 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    documents = read(spark, source_dir, "documents").withColumn(
+        "n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint"))
+    counted = token_counts.add_token_counts(documents, tokenizer, keep=["doc_id", "n_bytes"])
+    return counted.withColumn("over_limit", F.col("n_tokens") > 512)
