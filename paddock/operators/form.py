@@ -16,9 +16,9 @@ Scale notes
   the row and their form is masked to null.
 * Team totals are aggregated per (race, team) before any window, with map-side
   partial aggregation, so the team window sees one row per race and team.  A
-  team that enters every race still makes one long ordered sequence; that
-  sequence is computed by :mod:`paddock.operators.sequence`, which splits it
-  over many tasks by range instead of hashing the team to one task.
+  team that enters every race still makes one long ordered history; the window
+  runs inside blocks of it (:mod:`paddock.operators.blocks`), so it is spread
+  over many tasks.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock import schemas
-from paddock.operators import sequence
+from paddock.operators import blocks
 
 FORM_WINDOW = 3
 # Order of a driver's starts.  Rows equal on the first six columns but not
@@ -94,10 +94,9 @@ def constructor_race_points(results: DataFrame) -> DataFrame:
 
 def constructor_form(team_points: DataFrame, n: int = FORM_WINDOW) -> DataFrame:
     """Per team race: the sum of the team's totals over its up to ``n`` previous races."""
-    return sequence.preceding_sum(
-        team_points, group=["constructorId"], order=["season", "round"],
-        value="points", n=n, out="constructor_form_points",
-    ).select("season", "round", "constructorId", "points", "constructor_form_points")
+    races = team_points.withColumn("counted", F.lit(True))
+    return blocks.sum_of_previous(races, "constructorId", n, "constructor_form_points").select(
+        "season", "round", "constructorId", "points", "constructor_form_points")
 
 
 def build_features(results: DataFrame, n: int = FORM_WINDOW, mark_latest: bool = False) -> DataFrame:

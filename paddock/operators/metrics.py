@@ -7,12 +7,12 @@ each metric is a small DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.operators import sequence
-
 THRESHOLD = 0.5
+# Ranges of equal width that scores from 0 to 1 are cut into.
+SCORE_RANGES = 1 << 16
 CLASS_NAMES = ("Not Winner", "Winner")
 
 
@@ -92,85 +92,81 @@ def classification_report(scored: DataFrame, label: str = "is_winner", score: st
     return with_f.select(F.inline(rows))
 
 
-def _score_counts(scored: DataFrame, label: str, score: str) -> DataFrame:
-    """Positives and negatives per distinct score (aggregated map-side)."""
-    y = F.col(label) == 1
-    return scored.groupBy(F.col(score).alias("s")).agg(
-        F.sum(y.cast("long")).alias("pos"), F.sum((~y).cast("long")).alias("neg"))
+def _range_of(score: str, ranges: int) -> Column:
+    """The range that a score lies in; scores outside 0 to 1 join the outermost ones."""
+    return F.least(F.greatest(F.floor(F.col(score) * ranges), F.lit(0)), F.lit(ranges - 1))
 
 
-def roc_auc(scored: DataFrame, label: str = "is_winner", score: str = "score") -> DataFrame:
-    """Exact pooled ROC area: P(winner scores higher), ties counting one half.
+def _area(per_range: DataFrame, group: list[str], *more: Column) -> DataFrame:
+    """Winners, non-winners and ROC area from their numbers in each range of scores.
 
-    Counts per distinct score, then the number of negatives below each score is
-    a running total over the scores in order, computed by the range-split
-    sequence operator so no single task sorts every score.
+    ``twice`` of a range is twice the number of its own (winner, non-winner)
+    pairs in which the winner scores higher, equal scores counting one half.  To
+    these come the pairs with non-winners of lower ranges.  The list of ranges is
+    bounded, whatever the number of scores.
     """
-    counts = _score_counts(scored, label, score).withColumn("_all", F.lit(0))
-    below = sequence.preceding_sum(counts, group=["_all"], order=["s"], value="neg", n=1,
-                                   out="_unused", total_out="neg_below")
-    terms = below.agg(
-        F.sum(F.col("pos") * (F.lit(2.0) * F.col("neg_below") + F.col("neg"))).alias("twice"),
-        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
-    return _auc_row(terms)
+    ranges = F.sort_array(F.collect_list(F.struct("range", "pos", "neg", "twice")))
+    start = F.struct(F.lit(0.0).alias("below"), F.lit(0.0).alias("twice"))
 
+    def add(sums, r):
+        return F.struct((sums["below"] + r["neg"]).alias("below"),
+                        (sums["twice"] + r["twice"] + F.lit(2.0) * r["pos"] * sums["below"]).alias("twice"))
 
-def _auc_row(terms: DataFrame) -> DataFrame:
-    p, n = F.coalesce(F.col("positives"), F.lit(0)), F.coalesce(F.col("negatives"), F.lit(0))
-    auc = F.when((p > 0) & (n > 0),
-                 F.col("twice") / (F.lit(2.0) * p.cast("double") * n.cast("double")))
-    return terms.select(p.cast("long").alias("positives"), n.cast("long").alias("negatives"),
-                        auc.alias("roc_auc"))
+    totals = per_range.groupBy(*group).agg(
+        F.coalesce(F.sum("pos"), F.lit(0)).cast("long").alias("positives"),
+        F.coalesce(F.sum("neg"), F.lit(0)).cast("long").alias("negatives"),
+        F.aggregate(ranges, start, add)["twice"].alias("twice"), *more)
+    p, n = F.col("positives"), F.col("negatives")
+    area = F.when((p > 0) & (n > 0), F.col("twice") / (F.lit(2.0) * p * n))
+    return totals.withColumn("roc_auc", area).drop("twice")
+
+
+def _exact_ranges(scored: DataFrame, group: list[str], label: str, score: str) -> DataFrame:
+    """Counts per range of scores, with pairs inside a range counted exactly.
+
+    Rows are first added up per distinct score; a window then runs over the
+    distinct scores of one range only.
+    """
+    y = F.col(label) == 1
+    hit = (F.col(score) > F.lit(THRESHOLD)).cast("int") == F.col(label)
+    per_score = (scored.groupBy(*group, F.col(score).alias("s"))
+                 .agg(F.sum(y.cast("long")).alias("pos"), F.sum((~y).cast("long")).alias("neg"),
+                      F.sum(hit.cast("long")).alias("hits"))
+                 .withColumn("range", _range_of("s", SCORE_RANGES)))
+    lower = Window.partitionBy(*group, "range").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("neg").over(lower), F.lit(0))
+    return per_score.withColumn("below", below).groupBy(*group, "range").agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.sum("hits").alias("hits"),
+        F.sum(F.col("pos") * (F.lit(2.0) * F.col("below") + F.col("neg"))).alias("twice"))
+
+
+def roc_auc(scored: DataFrame, label: str = "is_winner", score: str = "score") -> DataFrame:
+    """Exact pooled ROC area: P(winner scores higher), ties counting one half; null without both classes."""
+    return _area(_exact_ranges(scored, [], label, score), [])
 
 
 def roc_auc_binned(scored: DataFrame, label: str = "is_winner", score: str = "score",
-                   bins: int = 1 << 16) -> DataFrame:
+                   bins: int = SCORE_RANGES) -> DataFrame:
     """Approximate ROC area from a fixed histogram of scores in [0, 1].
 
     Pairs in different bins are ordered exactly; pairs sharing a bin count one
     half, so the error is at most half the share of pairs that share a bin.
-    Work is one map-side-combined aggregate to ``bins`` rows plus a running
-    total over those bins, whatever the number of scored rows.
+    Work is one map-side-combined aggregate to ``bins`` rows, whatever the number
+    of scored rows.
     """
-    binned = scored.withColumn(
-        "_bin", F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins - 1)))
     y = F.col(label) == 1
-    hist = binned.groupBy("_bin").agg(
+    hist = scored.groupBy(_range_of(score, bins).alias("range")).agg(
         F.sum(y.cast("long")).alias("pos"), F.sum((~y).cast("long")).alias("neg"))
-    hist = hist.withColumn("_all", F.lit(0))
-    below = sequence.preceding_sum(hist, group=["_all"], order=["_bin"], value="neg", n=1,
-                                   out="_unused", total_out="neg_below")
-    terms = below.agg(
-        F.sum(F.col("pos") * (F.lit(2.0) * F.col("neg_below") + F.col("neg"))).alias("twice"),
-        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
-    return _auc_row(terms)
+    return _area(hist.withColumn("twice", F.col("pos") * F.col("neg").cast("double")), [])
 
 
 def scores_by_group(scored: DataFrame, group: list[str], label: str = "is_winner",
                     score: str = "score") -> DataFrame:
-    """Per group: rows, winners, accuracy and exact ROC area (null without both classes).
-
-    Counts per (group, distinct score) first; the negatives below each score are
-    a running total within each group on the range-split sequence operator, so
-    a group holding most rows is still spread over many tasks.
-    """
-    y = F.col(label) == 1
-    per_score = scored.groupBy(*group, F.col(score).alias("s")).agg(
-        F.sum(y.cast("long")).alias("pos"), F.sum((~y).cast("long")).alias("neg"),
-        F.sum(((F.col(score) > F.lit(THRESHOLD)).cast("int") == F.col(label)).cast("long"))
-        .alias("hits"))
-    below = sequence.preceding_sum(per_score, group=group, order=["s"], value="neg", n=1,
-                                   out="_unused", total_out="neg_below")
-    totals = below.groupBy(*group).agg(
-        F.sum(F.col("pos") * (F.lit(2.0) * F.col("neg_below") + F.col("neg"))).alias("twice"),
-        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
-        F.sum("hits").alias("correct"))
+    """Per group: rows, winners, accuracy and exact ROC area (null without both classes)."""
+    totals = _area(_exact_ranges(scored, group, label, score), group, F.sum("hits").alias("correct"))
     rows = F.col("positives") + F.col("negatives")
-    auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-                 F.col("twice") / (F.lit(2.0) * F.col("positives") * F.col("negatives")))
-    return totals.select(*group, rows.cast("long").alias("rows"),
-                         F.col("positives").cast("long").alias("winners"),
-                         (F.col("correct") / rows).alias("accuracy"), auc.alias("roc_auc"))
+    return totals.select(*group, rows.cast("long").alias("rows"), F.col("positives").alias("winners"),
+                         (F.col("correct") / rows).alias("accuracy"), "roc_auc")
 
 
 # --- Expected results as DuckDB SQL ------------------------------------------

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.operators import sequence
+from paddock.operators import blocks
 from paddock.operators.ingest import exclude_testing
 
 
@@ -13,16 +13,11 @@ def season_schedule(schedule: DataFrame) -> DataFrame:
     """Each season's events (tests left out) numbered from 1 in round order.
 
     Ties in round are broken by event name, then location, in binary order.
-    A season's listing grows with the number of series, so the numbering runs
-    on the range-split sequence operator rather than one task per season.
+    A season's listing grows with the number of series, so it is numbered in blocks.
     """
-    events = exclude_testing(schedule).select(
-        "season", "RoundNumber", "EventName", "Location", F.lit(1.0).alias("_one"))
-    numbered = sequence.preceding_sum(
-        events, group=["season"], order=["RoundNumber", "EventName", "Location"],
-        value="_one", n=1, out="_unused", count_out="_before")
-    return numbered.select(
-        "season", (F.col("_before") + 1).cast("int").alias("rank"), "EventName", "Location")
+    events = exclude_testing(schedule).select("season", "RoundNumber", "EventName", "Location")
+    numbered = blocks.number_rows(events, "season", ["RoundNumber", "EventName", "Location"], "rank")
+    return numbered.select("season", "rank", "EventName", "Location")
 
 
 def schedule_json(listing: DataFrame) -> DataFrame:

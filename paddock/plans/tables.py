@@ -1,8 +1,7 @@
 """Derived tables of one source folder, composed from the operators.
 
 Each function takes the session and the folder holding the landed tables and
-returns a DataFrame.  Tables with team form checkpoint the range-split team
-sequence when they are built; the others run no Spark job.
+returns a lazy DataFrame; none runs a Spark job.
 """
 
 from __future__ import annotations

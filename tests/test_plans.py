@@ -41,3 +41,12 @@ def test_no_window_gathers_everything_in_one_task(spark, sf001):
             assert "], [], [" not in args, (job.__name__, args)
         assert "Exchange SinglePartition" not in "\n".join(
             line for line in lines if "Window" in line), job.__name__
+
+
+def test_form_and_metrics_run_without_python_and_split_a_team_in_every_race(spark, sf001):
+    for job in (jobs.build_features, jobs.as_of_form, jobs.constructor_form, jobs.latest_driver_form,
+                jobs.season_schedule, jobs.holdout_roc_auc, jobs.roc_auc_approx):
+        plan = _plan(job(spark, sf001))
+        assert "Python" not in plan and "InPandas" not in plan and "InArrow" not in plan, job.__name__
+    assert "hashpartitioning(constructorId#" in (plan := _plan(jobs.constructor_form(spark, sf001)))
+    assert "block#" in plan
