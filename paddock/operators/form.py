@@ -106,15 +106,17 @@ def build_features(results: DataFrame, n: int = FORM_WINDOW, mark_latest: bool =
     stays missing.  With ``mark_latest`` the extra column ``is_latest_start``
     is kept for building the per-driver lookup.
     """
-    return build_features_with_team_rows(results, results, n, mark_latest)
+    return fill_missing(with_form(results, results, n, mark_latest))
 
 
-def build_features_with_team_rows(results: DataFrame, team_rows: DataFrame,
-                                  n: int = FORM_WINDOW, mark_latest: bool = False) -> DataFrame:
-    """Features of ``results`` rows, with team totals taken from ``team_rows``.
+def with_form(results: DataFrame, team_rows: DataFrame,
+              n: int = FORM_WINDOW, mark_latest: bool = False) -> DataFrame:
+    """The training table before missing text is filled, with team totals taken from ``team_rows``.
 
     ``team_rows`` must hold every row of each team met in ``results`` (it may
     be the same table); ``results`` must hold every row of each of its drivers.
+    Stored tables keep this form: once filled, a missing driver can't be told
+    from one with the code ``0``.
     """
     labelled = results.withColumns({
         "is_winner": F.when(F.col("position") == 1, F.lit(1)).otherwise(F.lit(0)),
@@ -123,12 +125,14 @@ def build_features_with_team_rows(results: DataFrame, team_rows: DataFrame,
     with_driver = with_driver_form(labelled, n, mark_latest=mark_latest)
     team = constructor_form(constructor_race_points(team_rows), n).select(
         *TEAM_RACE_KEY, "constructor_form_points")
-    joined = with_driver.join(team, on=TEAM_RACE_KEY, how="left")
-    filled = joined.fillna(0.0, subset=schemas.FORM_COLUMNS)
-    text_cols = ["circuitId", "raceName", "driverId", "constructorId", "status"]
-    filled = filled.withColumns({c: F.coalesce(F.col(c), F.lit("0")) for c in text_cols})
-    cols = list(schemas.FEATURE_COLUMNS) + (["is_latest_start"] if mark_latest else [])
-    return filled.select(*cols)
+    joined = with_driver.join(team, on=TEAM_RACE_KEY, how="left").fillna(0.0, subset=schemas.FORM_COLUMNS)
+    return joined.select(*schemas.FEATURE_COLUMNS, *["is_latest_start"] * mark_latest)
+
+
+def fill_missing(features: DataFrame) -> DataFrame:
+    """Write ``'0'`` for missing text."""
+    text = ["circuitId", "raceName", "driverId", "constructorId", "status"]
+    return features.withColumns({c: F.coalesce(F.col(c), F.lit("0")) for c in text})
 
 
 SNAPSHOT_COLUMNS = [

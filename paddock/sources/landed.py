@@ -7,7 +7,9 @@ made by the operators reach the Parquet reader (pushed filters, pruned columns).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock import schemas
@@ -28,26 +30,74 @@ def read_landed(spark: SparkSession, source_dir: str, name: str,
                 skip_unreadable: bool = False) -> DataFrame:
     """Read one landed table with its fixed schema.
 
-    A file that cannot be read fails the job.  ``skip_unreadable`` leaves such
-    files out instead; ``unread_files`` lists what was left out.
+    A file that cannot be read fails the job.  With ``skip_unreadable`` such
+    files are left out as a whole, also those that break off in the middle;
+    ``file_report`` lists them.
     """
-    reader = spark.read.schema(LANDED_TABLES[name])
-    if skip_unreadable:
-        reader = reader.option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true")
-    return reader.parquet(table_path(source_dir, name))
+    if not skip_unreadable:
+        return spark.read.schema(LANDED_TABLES[name]).parquet(table_path(source_dir, name))
+    whole = {r.file for r in file_report(spark, source_dir, name).where("whole").collect()}
+    return read_files(spark, name, [f for f in files(spark, source_dir, name) if plain_path(f) in whole])
 
 
-def unread_files(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Files of a landed table (``path``) that give no row when unreadable ones are skipped."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
-             .load(table_path(source_dir, name)).select("path"))
-    read = read_landed(spark, source_dir, name, skip_unreadable=True).select(
-        F.col("_metadata.file_path").alias("path")).distinct()
+def read_files(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+    """The rows of some files of a landed table."""
+    schema = LANDED_TABLES[name]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
-    def plain(df: DataFrame) -> DataFrame:  # the two readers write the scheme with one or three slashes
-        return df.withColumn("key", F.regexp_replace(F.url_decode("path"), "^file:/+", "/"))
 
-    return plain(files).join(plain(read).select("key"), "key", "left_anti").select("path")
+def files(spark: SparkSession, source_dir: str, name: str) -> dict[str, str]:
+    """The data files of a landed table, each with its size and time of change."""
+    from paddock.sources.storage import filesystem
+    fs, root = filesystem(spark, table_path(source_dir, name))
+    listing, found = fs.listFiles(root, True), {}
+    while listing.hasNext():
+        status = listing.next()
+        if status.getPath().getName()[0] not in "._":
+            found[status.getPath().toString()] = f"{status.getLen()}:{status.getModificationTime()}"
+    return found
+
+
+def plain_path(path: str) -> str:
+    """A local path without its scheme, any other path as it is."""
+    return "/" + path[5:].lstrip("/") if path.startswith("file:") else path
+
+
+def file_column() -> Column:
+    """The file that each row comes from, as ``plain_path`` writes it."""
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, "^file:/+", "/")
+
+
+def file_report(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Every file of a landed table: its number of ``rows`` (null when it says none), and whether it is ``whole``.
+
+    A file is whole if all rows that it announces can be read.  All of them are
+    read for that.
+    """
+    listed = spark.createDataFrame([(plain_path(f),) for f in files(spark, source_dir, name)], "file string")
+    lenient = (spark.read.schema(LANDED_TABLES[name]).option("ignoreCorruptFiles", "true")
+               .parquet(table_path(source_dir, name)))
+    announced = lenient.select(file_column().alias("file")).groupBy("file").agg(F.count("*").alias("rows"))
+    every = F.xxhash64(*LANDED_TABLES[name].fieldNames())
+    read = (lenient.select(file_column().alias("file"), every.alias("row"))
+            .groupBy("file").agg(F.count("row").alias("read")))
+    alone = listed.join(announced, "file", "left").join(read, "file", "left")
+    empty = {plain_path(f) for f in _empty_files(spark, name, alone)}
+    return alone.select("file", F.when(F.col("file").isin(*empty), 0).otherwise(F.col("rows")).alias("rows"),
+                        F.coalesce(F.col("rows") == F.col("read"), F.col("file").isin(*empty)).alias("whole"))
+
+
+def _empty_files(spark: SparkSession, name: str, counted: DataFrame) -> list[str]:
+    """Of the few files without a row those that can be read all the same."""
+    found = []
+    for row in counted.where("rows is null").select("file").collect():
+        try:
+            read_files(spark, name, [row.file]).count()
+            found.append(row.file)
+        except (Py4JJavaError, PySparkException):
+            continue
+    return found
 
 
 def event_schedule(spark: SparkSession, source_dir: str) -> DataFrame:

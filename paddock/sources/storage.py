@@ -26,7 +26,7 @@ COMMIT_MARKER = "_COMMITTED"
 VERSION_PREFIX = "v="
 # Layout of the job outputs; raised whenever what a job writes changes, so
 # outputs of an older layout are never mistaken for current ones.
-LAYOUT = 3
+LAYOUT = 4
 
 
 def filesystem(spark: SparkSession, path: str):
