@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paddock import schemas
 from paddock.functions.scoring import standin_score
 from paddock.operators import (
-    asof, entrants, form, ingest, metrics, model, ranking, schedule, split, upsert, validation,
+    asof, entrants, form, ingest, metrics, model, ranking, schedule, slots, split, standings, upsert, validation,
 )
 from paddock.plans import tables, training
 from paddock.sources import csv_tables, landed, storage
@@ -38,7 +38,7 @@ def coerce_result_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def skipped_races(spark: SparkSession, source_dir: str) -> DataFrame:
     return validation.skipped_races(landed.event_schedule(spark, source_dir),
-                                    landed.race_results(spark, source_dir, skip_unreadable=True))
+                                    landed.race_results(spark, source_dir))
 
 
 def orphan_results(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,6 +71,20 @@ def csv_roundtrip_results(spark: SparkSession, source_dir: str) -> DataFrame:
     return csv_tables.read_results_csv(spark, folder)
 
 
+def team_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return validation.team_spellings(landed.race_results(spark, source_dir))
+
+
+def driver_standings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Championship places; each race counts once per driver, with its latest correction."""
+    return standings.driver_standings(upsert_results(spark, source_dir))
+
+
+def start_slot_skew(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drift between the start slots of training and the qualifying positions of prediction."""
+    return slots.start_slot_skew(tables.first_positions(spark, source_dir), upsert_results(spark, source_dir))
+
+
 # --- form ------------------------------------------------------------------
 
 
@@ -274,6 +288,16 @@ def backtest_top3(spark: SparkSession, source_dir: str) -> DataFrame:
                     F.coalesce(F.col("won"), F.lit(0)).cast("int").alias("won")))
 
 
+def model_against_pole(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out races won by the model's picks, and by the front of the qualifying order."""
+    return slots.against_pole(backtest_top3(spark, source_dir), tables.first_positions(spark, source_dir),
+                              tables.results(spark, source_dir))
+
+
+def walk_forward_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return training.walk_forward(tables.features(spark, source_dir))
+
+
 # --- ingest summaries ------------------------------------------------------------
 
 PREVIEW_ROWS = 5

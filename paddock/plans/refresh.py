@@ -2,7 +2,7 @@
 
 Stages run in order, each reading what the previous one wrote:
 
-1. ingest   -> results table (+ report of calendar races with no results)
+1. ingest   -> results table (+ reports of races with no results and of the files read)
 2. features -> features table (+ per-driver form lookup)
 3. train    -> saved model (+ metrics and classification report)
 4. predict  -> top-three predictions for all requests (+ JSON records and
@@ -34,13 +34,19 @@ def _done(spark: SparkSession, root: str, inputs: dict) -> str | None:
     return None
 
 
-def ingest_stage(spark: SparkSession, source_dir: str, root: str) -> str:
-    inputs = {"source": training.source_fingerprint(spark, source_dir)}
+def ingest_stage(spark: SparkSession, source_dir: str, root: str, skip_unreadable: bool = False) -> str:
+    """Write the results table, with reports of skipped races and of the files read.
+
+    A damaged file fails the stage.  With ``skip_unreadable`` it is left out, and
+    listed in ``files`` as not whole.
+    """
+    inputs = {"source": training.source_fingerprint(spark, source_dir)} | (
+        {"skip_unreadable": True} if skip_unreadable else {})
     done = _done(spark, f"{root}/results", inputs)
     if done:
         return done
     schedule_df = landed.event_schedule(spark, source_dir)
-    raw = landed.race_results(spark, source_dir, skip_unreadable=True)
+    raw = landed.race_results(spark, source_dir, skip_unreadable)
     results = ingest.ingest_results(schedule_df, raw)
     if results.isEmpty():
         raise RuntimeError("ingest produced no rows: nothing written, later stages not run")
@@ -48,6 +54,9 @@ def ingest_stage(spark: SparkSession, source_dir: str, root: str) -> str:
     results.write.mode("errorifexists").parquet(f"{path}/table")
     validation.skipped_races(schedule_df, raw).write.mode("errorifexists").parquet(
         f"{path}/skipped_races")
+    files = (landed.file_report(spark, source_dir, "race_results") if skip_unreadable else
+             raw.groupBy(landed.file_column().alias("file")).agg(F.count("*").alias("rows")).withColumn("whole", F.lit(True)))
+    files.write.mode("errorifexists").parquet(f"{path}/files")
     storage.commit(spark, path, {"inputs": inputs})
     return path
 
@@ -83,7 +92,7 @@ def train_stage(spark: SparkSession, features_path: str, root: str) -> str:
                        rows_hint=weight_row["negatives"] + weight_row["positives"])
     path = storage.new_version(f"{root}/model")
     model.save(fitted, f"{path}/model")
-    scored = model.win_probability(fitted, split.test_rows(feats), "score")
+    scored = model.win_probability(fitted, split.test_rows(feats), "score").select(schemas.LABEL, "score").checkpoint()
     metrics.classification_report(scored).write.mode("errorifexists").parquet(
         f"{path}/classification_report")
     summary = metrics.accuracy(scored).crossJoin(metrics.roc_auc(scored).select("roc_auc")).first()
@@ -120,10 +129,13 @@ def predict_stage(spark: SparkSession, source_dir: str, features_path: str, mode
     return path
 
 
-def run(spark: SparkSession, source_dir: str, root: str | None = None) -> str:
-    """Run (or resume) the chain; returns the committed predictions folder."""
+def run(spark: SparkSession, source_dir: str, root: str | None = None, skip_unreadable: bool = False) -> str:
+    """Run (or resume) the chain; returns the committed predictions folder.
+
+    Damaged files of race results stop it, unless they are to be skipped.
+    """
     root = root or f"{storage.dataset_dir(spark, source_dir)}/refresh"
-    results_path = ingest_stage(spark, source_dir, root)
+    results_path = ingest_stage(spark, source_dir, root, skip_unreadable)
     features_path = features_stage(spark, results_path, root)
     model_path = train_stage(spark, features_path, root)
     return predict_stage(spark, source_dir, features_path, model_path, root)

@@ -9,8 +9,10 @@ newest committed model fitted on the same inputs.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ from paddock.sources import storage
 
 _FITTED: dict[tuple, PipelineModel] = {}
 INPUT_TABLES = ("event_schedule", "race_results")
+WALK_FORWARD = ("season int, train_rows bigint, test_rows bigint, test_winners bigint, class_weight double,"
+                " accuracy double, roc_auc double")
 
 
 def source_fingerprint(spark: SparkSession, source_dir: str, names=INPUT_TABLES) -> str:
@@ -123,6 +127,35 @@ def evaluation(feats: DataFrame, scored: DataFrame) -> DataFrame:
             .select("train_rows", "test_rows", "test_winners", "class_weight", "accuracy", "roc_auc"))
 
 
+def walk_forward(feats: DataFrame, at_once: int = 4) -> DataFrame:
+    """Score every season with a model of all earlier seasons.
+
+    Seasons whose past lacks winners or others are left out.  Each model sees
+    only rows of earlier seasons, so later results change none.  ``at_once`` fits
+    run side by side: boosting is a long chain of short jobs, which alone leave
+    most of a cluster idle.  No model is saved.
+    """
+    feats = feats.checkpoint()
+    seasons = (feats.groupBy("season").agg(F.count_if(F.col(schemas.LABEL) == 1).alias("won"), F.count("*").alias("rows"))
+               .orderBy("season").collect())  # one row a season
+
+    def score(at: int) -> DataFrame | None:
+        won, rows = sum(s.won for s in seasons[:at]), sum(s.rows for s in seasons[:at])
+        if not 0 < won < rows:
+            return None
+        fitted = model.fit(feats.where(F.col("season") < seasons[at].season), (rows - won) / won, rows_hint=rows)
+        test = model.win_probability(fitted, feats.where(F.col("season") == seasons[at].season), "score")
+        return metrics.scores_by_group(test, ["season"]).select(
+            "season", F.lit(rows).cast("bigint").alias("train_rows"), F.col("rows").alias("test_rows"),
+            F.col("winners").alias("test_winners"), F.lit((rows - won) / won).alias("class_weight"), "accuracy", "roc_auc")
+
+    with ThreadPoolExecutor(at_once) as pool:
+        found = [df for df in pool.map(inheritable_thread_target(feats.sparkSession)(score), range(len(seasons))) if df]
+    if not found:
+        return feats.sparkSession.createDataFrame([], WALK_FORWARD)
+    return reduce(DataFrame.union, found)
+
+
 def train_and_evaluate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit (or reuse this session's fit), save the model, write metrics, return the metrics row.
 

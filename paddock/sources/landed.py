@@ -81,7 +81,7 @@ def file_report(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     announced = lenient.select(file_column().alias("file")).groupBy("file").agg(F.count("*").alias("rows"))
     every = F.xxhash64(*LANDED_TABLES[name].fieldNames())
     read = (lenient.select(file_column().alias("file"), every.alias("row"))
-            .groupBy("file").agg(F.count("row").alias("read")))
+            .groupBy("file").agg(F.count_if(F.col("row") != 0).alias("read")))  # a plain count would read no column
     alone = listed.join(announced, "file", "left").join(read, "file", "left")
     empty = {plain_path(f) for f in _empty_files(spark, name, alone)}
     return alone.select("file", F.when(F.col("file").isin(*empty), 0).otherwise(F.col("rows")).alias("rows"),
