@@ -104,8 +104,8 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ranked_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words occur together most beyond chance."""
-    paths = phrases.count_phrases(read(spark, source_dir, "documents"), new_folder(spark, "phrases"), least=100)
-    return phrases.collocations(spark, paths, best=2000)
+    counted = phrases.count_phrases(read(spark, source_dir, "documents"), new_folder(spark, "phrases"), least=100)
+    return phrases.collocations(*counted, best=2000)
 
 
 def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,30 +1,30 @@
 """Phrase collocations: word sequences that occur together far more often than chance.
 
 Everything is counted per language.  The one structure is the stripe: a prefix
-of zero to four words with a counter of the words that follow it, where the
-empty word stands for "nothing countable follows".  Stripes of the same prefix
-are merged by adding their counters, and then tell
-
-* the prefix's extensions: next words with their counts,
-* how often the prefix itself occurs: the sum of its counter (for the empty
-  prefix: all words of the language),
-* the largest count of any longer phrase, which decides what is subsumed.
+of zero to four words with a counter of the words that follow it.  Stripes of
+the same prefix are merged by adding their counters.  They hold how often each
+phrase occurs (the counter of all its words but the last), how many words there
+are (the counter of the empty prefix), and the longer phrases that may subsume a
+shorter one.
 
 Stripes grow by one word a pass.  A phrase can only be frequent if both phrases
 that lack its first or last word are, so a pass skips what an earlier one has
 found rare.  It knows that from a bit table of the frequent phrases.  The table
 has a fixed greatest size; where it is crowded it lets rare phrases through, and
-these are counted and then dropped.  Results are exact at any size.
+these are counted and then dropped.
+
+Words are sent as text only once, with the empty prefix; after that, prefixes
+and next words go by 64-bit hashes, from which frequent phrases get their text back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.batches import WORD_BYTES, hashes, mix, slices, utf8, words
@@ -35,15 +35,18 @@ BUFFER_BYTES = 8 << 20
 # Bits of the table for each frequent phrase, and the greatest size as a power of two (64 MB).
 BITS_EACH, GREATEST = 32, 29
 # Parts of a stripe, by its next words: the empty prefix is followed by every word of a language.
-PARTS_OF_ALL, PARTS = 1024, 8
+PARTS_OF_ALL, PARTS = 1024, 4
 
 _STOPS = np.zeros(256, bool)
 _STOPS[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
+_NO_BLANK = np.ones(256, bool)
+_NO_BLANK[0x20] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
-STRIPE = "lang string, prefix string, part int, next array<string>, n array<bigint>"
+WORDS_OF_ALL = "lang string, part int, next array<string>, n array<int>"
+STRIPE = "prefix bigint, part int, next array<bigint>, n array<int>"
 
 
 def _value_hashes(values: pa.Array) -> np.ndarray:
@@ -71,129 +74,147 @@ class FrequentPhrases:
         return (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
     @classmethod
-    def of(cls, phrases: DataFrame, size: int, count: int) -> FrequentPhrases:
-        """Gather the bits of ``phrases`` (lang, phrase) in blocks of 4 KB."""
-        power = min(max((count * BITS_EACH - 1).bit_length(), 18), GREATEST)
+    def of(cls, phrases: DataFrame) -> FrequentPhrases:
+        """Gather the bits of ``phrases`` in blocks of 4 KB, by their ``key``."""
+        power = min(max((phrases.count() * BITS_EACH - 1).bit_length(), 18), GREATEST)
 
         def positions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                data, offsets = utf8(batch.column(1))
-                blanks = np.ones(256, bool)
-                blanks[0x20] = False
-                starts, ends, _ = words(data, offsets, blanks)
-                each = hashes(data, starts, ends).reshape(-1, size)
-                run = _value_hashes(batch.column(0))
-                for k in range(size):
-                    run = run * _STEP + each[:, k]
-                at = mix(run) >> np.uint64(64 - power)
+                at = mix(batch.column(0).to_numpy().view(np.uint64)) >> np.uint64(64 - power)
                 yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int64))], ["at"])
 
-        blocks = phrases.select("lang", "phrase").mapInArrow(positions, "at bigint").groupBy(
-            F.expr("at div 32768").alias("block")).agg(
-            F.expr("bitmap_construct_agg(at % 32768)").alias("bits"))
+        blocks = phrases.select("key").mapInArrow(positions, "at bigint").groupBy(
+            F.expr("at div 32768").alias("block")).agg(F.expr("bitmap_construct_agg(at % 32768)").alias("bits"))
         table = np.zeros(1 << (power - 3), np.uint8)
         for block, bits in blocks.collect():
             table[block * 4096:(block + 1) * 4096] = np.frombuffer(bits, np.uint8)
         return cls(table, power)
 
 
-def _stripes(part: pa.RecordBatch, size: int, frequent: FrequentPhrases | None) -> pa.RecordBatch:
-    """Stripes of all prefixes of ``size`` words in some texts."""
-    data, offsets = utf8(part.column("text"))
-    data = _LOWER[data]
-    allowed = WORD_BYTES & ~_STOPS
-    starts, ends, first = words(data, offsets, allowed)
-    # A piece is a stretch of text without stops; its number grows along the texts.
-    piece = (np.searchsorted(np.flatnonzero(_STOPS[data]), starts)
-             + np.repeat(np.arange(len(first) - 1), np.diff(first)))
-    cuts = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32)
-    coded = pa.Array.from_buffers(pa.string(), len(starts), [
-        None, pa.py_buffer(cuts), pa.py_buffer(data[allowed[data]])]).dictionary_encode()
-    code = coded.indices.to_numpy()
-    each = _value_hashes(coded.dictionary)[code] if len(code) else np.zeros(0, np.uint64)
-    lang = pc.fill_null(part.column("lang"), "und").dictionary_encode()
-    text_lang = np.repeat(lang.indices.to_numpy(), np.diff(first))
-    begin = _value_hashes(lang.dictionary)[text_lang] if len(code) else np.zeros(0, np.uint64)
-
-    run = _run_hashes(begin, each, size)
-    if size:
-        known = frequent.has(run)
-        at = np.flatnonzero(known & (piece[:len(run)] == piece[size - 1:]))
-    else:
-        at = np.arange(len(code))
-        run = run[:len(code)]
-    after = np.minimum(at + size, max(len(code) - 1, 0))
-    goes_on = (at + size < len(code)) & (piece[after] == piece[at])
-    if size:  # a longer phrase counts only if its end is frequent, too
-        goes_on &= known[np.minimum(at + 1, max(len(run) - 1, 0))]
-    follows = np.where(goes_on, each[after], np.uint64(0))
-    _, one, n = np.unique(run[at] * _STEP + follows, return_index=True, return_counts=True)
-    parts = (follows[one] % np.uint64(PARTS if size else PARTS_OF_ALL)).astype(np.int32)
-    order = np.lexsort((parts, run[at[one]]))
-    one, n, parts = one[order], n[order], parts[order]
-    key = run[at[one]]
-    new = np.ones(len(one), bool)
-    new[1:] = (key[1:] != key[:-1]) | (parts[1:] != parts[:-1])
-    heads = at[one[new]]
-    prefix = (pc.binary_join_element_wise(*[coded.dictionary.take(pa.array(code[heads + k])) for k in range(size)], " ")
-              if size else pa.array([""] * len(heads), pa.string()))
-    next_word = coded.dictionary.take(pa.array(code[after[one]], mask=~goes_on[one]))
-    ends = pa.array(np.append(np.flatnonzero(new), len(one)).astype(np.int32))
+class _Text:
+    """Some texts as one row of words: number of the different word, its hash, its piece and language."""
+
+    def __init__(self, part: pa.RecordBatch):
+        data, offsets = utf8(part.column("text"))
+        data = _LOWER[data]
+        allowed = WORD_BYTES & ~_STOPS
+        starts, ends, first = words(data, offsets, allowed)
+        texts = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        # A piece is a stretch of text without stops; its number grows along the texts.
+        self.piece = np.searchsorted(np.flatnonzero(_STOPS[data]), starts) + texts
+        cuts = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32)
+        coded = pa.Array.from_buffers(pa.string(), len(starts), [
+            None, pa.py_buffer(cuts), pa.py_buffer(data[allowed[data]])]).dictionary_encode()
+        self.words, self.code = coded.dictionary, coded.indices.to_numpy()
+        self.each = _value_hashes(self.words)[self.code]
+        lang = pc.fill_null(part.column("lang"), "und").dictionary_encode()
+        self.langs, self.lang = lang.dictionary, lang.indices.to_numpy()[texts]
+        self.begin = _value_hashes(self.langs)[self.lang]
+
+
+def _grouped(key: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """An order that puts equal keys and parts together, where each group begins in it, and list offsets."""
+    order = np.lexsort((parts, key))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(key[order]) != 0) | (np.diff(parts[order]) != 0)
+    heads = np.flatnonzero(new)
+    return order, order[heads], pa.array(np.append(heads, len(order)).astype(np.int32))
+
+
+def _word_stripes(part: pa.RecordBatch) -> pa.RecordBatch:
+    """The stripes of the empty prefix: all words, with their text."""
+    text = _Text(part)
+    _, one, n = np.unique(text.each * _STEP + text.begin, return_index=True, return_counts=True)
+    parts = (text.each[one] % np.uint64(PARTS_OF_ALL)).astype(np.int32)
+    order, heads, ends = _grouped(text.lang[one], parts)
     return pa.RecordBatch.from_arrays([
-        lang.dictionary.take(pa.array(text_lang[heads])), prefix, pa.array(parts[new]),
-        pa.ListArray.from_arrays(ends, pc.fill_null(next_word, "")),
-        pa.ListArray.from_arrays(ends, pa.array(n.astype(np.int64)))], ["lang", "prefix", "part", "next", "n"])
-
+        text.langs.take(pa.array(text.lang[one[heads]])), pa.array(parts[heads]),
+        pa.ListArray.from_arrays(ends, text.words.take(pa.array(text.code[one[order]]))),
+        pa.ListArray.from_arrays(ends, pa.array(n[order].astype(np.int32)))], ["lang", "part", "next", "n"])
+
+
+def _stripes(part: pa.RecordBatch, size: int, frequent: FrequentPhrases) -> pa.RecordBatch:
+    """Stripes of the frequent prefixes of ``size`` words, with next words that end a frequent phrase of that size."""
+    text = _Text(part)
+    run = _run_hashes(text.begin, text.each, size)
+    known = frequent.has(run)
+    at = np.flatnonzero(known[:-1] & known[1:] & (text.piece[:len(run)][:-1] == text.piece[size:]))
+    prefix, following = run[at], text.each[at + size]
+    _, one, n = np.unique(prefix * _STEP + following, return_index=True, return_counts=True)
+    prefix, following = prefix[one].view(np.int64), following[one]
+    parts = (following % np.uint64(PARTS)).astype(np.int32)
+    order, heads, ends = _grouped(prefix, parts)
+    return pa.RecordBatch.from_arrays([
+        pa.array(prefix[heads]), pa.array(parts[heads]),
+        pa.ListArray.from_arrays(ends, pa.array(following[order].view(np.int64))),
+        pa.ListArray.from_arrays(ends, pa.array(n[order].astype(np.int32)))], ["prefix", "part", "next", "n"])
 
-def _merged(docs: DataFrame, size: int, frequent: FrequentPhrases | None, least: int) -> DataFrame:
-    """Merged stripes of prefixes of ``size`` words: their total, and the extensions found ``least`` times."""
-    sent = docs.sparkSession.sparkContext.broadcast(frequent)
 
+def _merged(docs: DataFrame, stripes: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """Stripes of all texts, merged: one row for each prefix and next word, with the count ``a``."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", BUFFER_BYTES):
-            yield _stripes(part, size, sent.value)
+            yield stripes(part)
 
-    counts = (docs.select("lang", "text").mapInArrow(run, STRIPE)
-              .repartition("lang", "prefix", "part")
-              .select("lang", "prefix", "part", F.inline(F.arrays_zip("next", "n")))
-              .groupBy("lang", "prefix", "part", "next").agg(F.sum("n").alias("n")))
-    found = (F.col("next") != "") & (F.col("n") >= least)
-    return counts.groupBy("lang", "prefix", "part").agg(
-        F.sum("n").alias("total"), F.collect_list(F.when(found, F.struct("next", "n"))).alias("extensions"))
+    found = docs.select("lang", "text").mapInArrow(run, schema)
+    key = found.columns[:2]
+    return (found.repartition(*key).select(*key, F.inline(F.arrays_zip("next", "n")))
+            .groupBy(*key, "next").agg(F.sum("n").alias("a")))
 
 
-def _extensions(stripes: DataFrame) -> DataFrame:
-    """Frequent phrases (lang, phrase, a) that the stripes hold."""
-    return stripes.select("lang", "prefix", F.inline("extensions")).select(
-        "lang", F.ltrim(F.concat_ws(" ", "prefix", "next")).alias("phrase"), F.col("n").alias("a"))
+def _with_keys(phrases: DataFrame, size: int) -> DataFrame:
+    """Phrases (lang, phrase, a) with ``key``, the hash by which passes over the texts know them, and that of the last word."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8(batch.column("phrase"))
+            starts, ends, _ = words(data, offsets, _NO_BLANK)
+            each = hashes(data, starts, ends)
+            keys = _value_hashes(batch.column("lang"))
+            for k in range(size):
+                keys = keys * _STEP + each[k::size]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(keys.view(np.int64)), pa.array(each[size - 1::size].view(np.int64))],
+                [*batch.schema.names, "key", "last"])
+
+    return phrases.select("lang", "phrase", "a").mapInArrow(run, "lang string, phrase string, a bigint, key bigint, last bigint")
 
 
-def count_phrases(docs: DataFrame, folder: str, least: int = 100, longest: int = LONGEST) -> list[str]:
-    """Write the merged stripes of all prefixes of up to ``longest - 1`` words; returns one path for each length.
+def count_phrases(docs: DataFrame, folder: str, least: int = 100, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
+    """Languages with their number of words (lang, n), and all phrases found ``least`` times (lang, phrase, a).
 
     ``docs`` needs ``lang`` (null: ``und``) and ``text`` (null: empty).  A-Z are
-    lower-cased, nothing else.  Phrases don't reach over the characters
-    ``. , ; : ! ?`` and line ends.
+    lower-cased, nothing else.  Phrases have up to ``longest`` words and don't
+    reach over the characters ``. , ; : ! ?`` and line ends.  Both tables are
+    written to ``folder``, a new one that all executors reach.
     """
-    spark, frequent, paths = docs.sparkSession, None, []
-    for size in range(longest):
-        path = f"{folder}/stripes-{size}"
-        _merged(docs, size, frequent, least).write.parquet(path)
-        paths.append(path)
-        if size + 1 < longest:
-            phrases = _extensions(spark.read.parquet(path))
-            count = phrases.count()
-            if not count:
-                break
-            frequent = FrequentPhrases.of(phrases, size + 1, count)
-    return paths
+    spark, context = docs.sparkSession, docs.sparkSession.sparkContext
+    _merged(docs, _word_stripes, WORDS_OF_ALL).groupBy("lang", "part").agg(
+        F.sum("a").alias("n"), F.collect_list(F.when(F.col("a") >= least, F.struct(F.col("next").alias("phrase"), "a"))).alias("words")
+    ).write.parquet(f"{folder}/words")
+    every = spark.read.parquet(f"{folder}/words")
+    found = every.select("lang", F.inline("words"))
+    for size in range(1, longest + 1):
+        path = f"{folder}/phrases/size={size}"
+        _with_keys(found, size).write.parquet(path)
+        phrases = spark.read.parquet(path)
+        if size == 1:
+            single = phrases.select("lang", F.col("phrase").alias("word"), F.col("last").alias("next"))
+        if size == longest or phrases.isEmpty():
+            break
+        frequent = context.broadcast(FrequentPhrases.of(phrases))
+        longer = _merged(docs, lambda part, size=size, sent=frequent: _stripes(part, size, sent.value), STRIPE)
+        found = (longer.where(F.col("a") >= least)
+                 .join(phrases.select("lang", "phrase", F.col("key").alias("prefix")), "prefix")
+                 .join(single, ["lang", "next"])
+                 .select("lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "a"))
+    return every.groupBy("lang").agg(F.sum("n").alias("n")), spark.read.parquet(f"{folder}/phrases").select("lang", "phrase", "a")
 
 
 def _part(first: Column | int, size: Column) -> Column:
     return F.array_join(F.slice("words", first, size), " ")
 
 
-def collocations(spark: SparkSession, paths: list[str], covered: int = 100, best: int | None = None) -> DataFrame:
+def collocations(languages: DataFrame, phrases: DataFrame, covered: int = 100, best: int | None = None) -> DataFrame:
     """Rank the phrases of two words or more that ``count_phrases`` has found.
 
     A phrase is cut where its parts are most easily explained by chance: with
@@ -204,16 +225,7 @@ def collocations(spark: SparkSession, paths: list[str], covered: int = 100, best
 
     Counts of a language must stay below 10**15.  No phrases: no rows.
     """
-    stripes = [spark.read.parquet(p) for p in paths]
-    every = stripes[0].groupBy("lang").agg(F.sum("total").alias("n"))
-    longer = stripes[1:] or [stripes[0].limit(0)]
-    phrases, totals = _extensions(longer[0]), longer[0].select("lang", "prefix", "total")
-    for more in longer[1:]:
-        phrases = phrases.union(_extensions(more))
-        totals = totals.union(more.select("lang", "prefix", "total"))
-    totals = totals.groupBy("lang", "prefix").agg(F.sum("total").alias("total"))
-    split = phrases.withColumn("words", F.split("phrase", " ")).withColumn("size", F.size("words"))
-
+    split = phrases.withColumn("words", F.split("phrase", " ")).withColumn("size", F.size("words")).where("size > 1")
     inner = (split.where("size > 2")
              .withColumn("length", F.explode(F.expr("sequence(2, size - 1)")))
              .withColumn("first", F.explode(F.expr("sequence(1, size - length + 1)")))
@@ -224,9 +236,9 @@ def collocations(spark: SparkSession, paths: list[str], covered: int = 100, best
     cut = kept.withColumn("k", F.explode(F.expr("sequence(1, size - 1)"))).select(
         "lang", "phrase", "a", "k", _part(1, F.col("k")).alias("left"),
         _part(F.col("k") + 1, F.col("size") - F.col("k")).alias("right"))
-    counted = (cut.join(totals.select("lang", F.col("prefix").alias("left"), F.col("total").alias("l")), ["lang", "left"])
-               .join(totals.select("lang", F.col("prefix").alias("right"), F.col("total").alias("r")), ["lang", "right"])
-               .join(every, "lang"))
+    counted = (cut.join(phrases.select("lang", F.col("phrase").alias("left"), F.col("a").alias("l")), ["lang", "left"])
+               .join(phrases.select("lang", F.col("phrase").alias("right"), F.col("a").alias("r")), ["lang", "right"])
+               .join(languages, "lang"))
     score = F.expr("(cast(a as decimal(15)) * 1000 * cast(n as decimal(15)))"
                    " div (cast(l as decimal(15)) * cast(r as decimal(15)))")
     scored = (counted.withColumn("score", score).groupBy("lang", "phrase", "a", "n")
