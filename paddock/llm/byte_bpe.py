@@ -324,3 +324,21 @@ def decode(df: DataFrame, rank_file: str, ids: str = "ids", keep: list[str] | No
         return run
 
     return add_columns(df, ids, "decoded binary", compute, keep)
+
+
+def encode_checked(df: DataFrame, rank_file: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """What ``encode`` adds, and ``exact``: whether the ids decode to the text.
+
+    Both happen in one pass, so that a core needs one Python worker, not two.
+    """
+    def compute():
+        codec = _codec(rank_file)
+
+        def run(part):
+            column = part.column(text)
+            ids, offsets = codec.encode(column)
+            same = pc.equal(codec.decode(ids, offsets), pc.fill_null(column, "").cast(pa.large_binary()))
+            return [np.diff(offsets), packed(ids, offsets), same]
+        return run
+
+    return add_columns(df, text, "n_tokens bigint, ids binary, exact boolean", compute, keep)

@@ -12,8 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.sources.storage import work_dir
+
 # Fewer pages than this may share a line by chance.
 LEAST_PAGES = 4
+# Lines to drop (8 bytes each) that are sent to all pages; more are joined, with each host's pages in parts.
+SENT_LINES = 4_000_000
+HOST_PARTS = 64
 
 # Reference statement: the lines that are dropped, per host, with their shares.
 BOILERPLATE_LINES_SQL = """
@@ -56,10 +61,17 @@ def drop_site_lines(df: DataFrame, host: str = "source", text: str = "text", rat
     site; a null text stays null.  Sites with fewer than ``least_pages`` pages
     lose nothing.
     """
+    work_dir(df.sparkSession)  # sets the checkpoint folder where none is set
     found = site_lines(df, host, text, ratio, least_pages).select(
-        F.col("host").alias("__site"), F.col("dropped").alias("__dropped"))
+        F.col("host").alias("__site"), F.col("dropped").alias("__dropped")).checkpoint()
+    same = F.col(host).eqNullSafe(F.col("__site"))
+    if (found.agg(F.sum(F.size("__dropped"))).first()[0] or 0) <= SENT_LINES:
+        found = F.broadcast(found)
+    else:
+        found = found.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+        same &= F.pmod(F.xxhash64(text), F.lit(HOST_PARTS)) == F.col("__part")
     rest = F.array_join(F.filter(F.split(text, "\n", -1), lambda line: ~F.array_contains(
         "__dropped", F.xxhash64(F.trim(line)))), "\n")
-    return (df.join(found, F.col(host).eqNullSafe(F.col("__site")), "left")
+    return (df.join(found, same, "left")
             .select(*[F.when(F.col("__dropped").isNull(), F.col(c)).otherwise(rest).alias(c) if c == text
                       else F.col(f"`{c}`") for c in df.columns]))

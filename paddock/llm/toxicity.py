@@ -232,11 +232,15 @@ def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
     return models
 
 
-def add_score(df: DataFrame, models: ClassModels, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Add ``score``, 0 to 1, higher where a text is likelier toxic; empty texts score as texts without evidence."""
+def add_score(df: DataFrame, models: ClassModels, text: str = "text", keep: list[str] | None = None,
+              out: str = "score") -> DataFrame:
+    """Add ``score`` (or ``out``), 0 to 1, higher where a text is likelier toxic.
+
+    Empty texts score as texts without evidence.
+    """
     curve = models.curve
 
     def score(evidence: np.ndarray) -> list[np.ndarray]:
         return [1 / (1 + np.exp(-np.clip(evidence @ curve[:2] + curve[2], -30, 30)))]
 
-    return _add_from_evidence(df, models, text, "score double", score, keep)
+    return _add_from_evidence(df, models, text, f"{out} double", score, keep)
