@@ -22,7 +22,8 @@ TOXIC_SCORE = 0.7
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the class models find toxic."""
     models = toxicity.train(docs, read(spark, sf_dir, "labels"))
-    return toxicity.add_score(docs, models).where(F.col("score") < TOXIC_SCORE).select(docs.columns)
+    scored = toxicity.add_score(docs, models, out="__toxicity")
+    return scored.where(F.col("__toxicity") < TOXIC_SCORE).select(docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +47,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document (4 little-endian bytes each); ``exact`` says that they decode to its text."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    coded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
-    return coded.select("doc_id", "lang", "source", "n_tokens", "ids", (
-        F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("exact"))
+    return byte_bpe.encode_checked(docs, ranks, keep=["doc_id", "lang", "source"])
 
 
 STAGES = [
