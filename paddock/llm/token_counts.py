@@ -342,5 +342,5 @@ def characters_within(budget: int, table: str = "prefix_tokens") -> Column:
 
     Counts can fall from one prefix to the next, so the last that fits is taken.
     """
-    return F.size(table) - F.coalesce(
-        F.array_position(F.transform(F.reverse(table), lambda n: n <= budget), True) - 1, F.size(table)).cast("int")
+    last = F.array_position(F.transform(F.reverse(table), lambda n: n <= budget), True)  # 0: none
+    return F.when(last > 0, F.size(table) - last + 1).otherwise(0).cast("int")
