@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock import schemas
 from paddock.functions.numbers import lenient_double, lenient_int, utc_date
 
 FIRST_SEASON = 2018
@@ -103,10 +102,6 @@ def ingest_results(schedule: DataFrame, race_results: DataFrame,
     return typed_results(events, season_range(race_results, first, last))
 
 
-def empty_results(spark) -> DataFrame:
-    return spark.createDataFrame([], schemas.RESULTS)
-
-
 # --- Expected results as DuckDB SQL ------------------------------------------
 # Independent statements of what the jobs return, over the landed tables
 # registered as views under their own names.  Tests compare the Spark jobs with

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators import entrants, form, ranking, schedule
+from paddock.operators import entrants, form, model, ranking, schedule
 from paddock.plans import jobs, tables, training
-from paddock.operators import model
 from paddock.sources import landed
 
 ANSWER = "request_id bigint, season int, race_name string"

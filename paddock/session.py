@@ -6,8 +6,8 @@ and notebooks.  Settings that matter at scale:
 * adaptive query execution, with partition coalescing and skew-join splitting,
   so shuffle sizes and skewed join keys are handled from runtime statistics;
 * UTC session time zone (all landed timestamps are UTC);
-* a shared checkpoint folder (``spark.checkpoint.dir``):
-  model checkpoints and every job output live there;
+* a shared checkpoint folder (``spark.checkpoint.dir``): model checkpoints and
+  every job output live there;
 * shuffle partitions sized by bytes: AQE aims at ``advisory_partition_bytes``
   per reduce task and scans split files at ``max_partition_bytes``, so a
   task's share fits in executor memory whatever the total size; the initial
