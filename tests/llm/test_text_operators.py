@@ -355,3 +355,20 @@ def test_pipeline_on_small_tables(spark):
         assert stage(spark, docs, source).schema.names == docs.columns
     coded = corpus_pipeline.run(spark, source)
     assert 0 < coded.count() <= docs.count() and coded.where("not exact").count() == 0
+
+
+def test_encoding_and_checking_in_one_pass(documents):
+    ranks = tokenizer("byte_bpe_50k.tiktoken")
+    got = by_id(byte_bpe.encode_checked(documents, ranks, keep=["doc_id"]), "n_tokens", "ids", "exact")
+    want = by_id(byte_bpe.encode(documents, ranks), "n_tokens", "ids")
+    assert got == {i: (*coded, True) for i, coded in want.items()}
+
+
+def test_many_lines_to_drop_are_joined_with_the_same_result(spark, monkeypatch):
+    rows = [(i, f"Menu\nText {i}.\nMenu", None, None if i % 3 else "site", None, "kept") for i in range(40)]
+    rows.append((99, None, None, "site", None, "kept"))
+    df = spark.createDataFrame(rows, DOCUMENTS)
+    sent = by_id(line_dedup.drop_site_lines(df), "text", "source", "score")
+    monkeypatch.setattr(line_dedup, "SENT_LINES", -1)
+    assert by_id(line_dedup.drop_site_lines(df), "text", "source", "score") == sent
+    assert sent[5] == ("Text 5.", None, "kept") and sent[99] == (None, "site", "kept")
