@@ -7,11 +7,12 @@ passage, so that a few abusive lines in a long text count.  A logistic curve tur
 both into a score.  It is fitted with models that leave out the rows it is fitted
 on; the models that score are then made from every labelled row.
 
-Rare expressions must not decide: most of either model's weight lies on one
-shared back-off distribution, the Kneser-Ney continuation counts (after how many
-different words a word occurs in ordinary text).  Only what a class has beyond
-that is evidence, and a word unknown to both models gives none.  Models of word
-pairs are left out: their few counts per pair make held-out scores worse.
+Rare expressions must not decide: each count is discounted, and what the discount
+takes from a class goes to one shared back-off distribution, the Kneser-Ney
+continuation counts (after how many different words a word occurs in ordinary
+text).  The discount is a large share of a count, so most weight is shared.  Only
+what a class has beyond that is evidence, and a word unknown to both models gives
+none.  Models of word pairs are left out: their few counts per pair tell little.
 
 Words are counted by their full hash in a written table that grows with the
 corpus.  The commonest words go to every task; where there are more, the others
@@ -32,8 +33,9 @@ from pyspark.sql import functions as F
 from paddock.llm.batches import WORD_BYTES, add_columns, hashes, mix, slices, utf8, words
 from paddock.sources.storage import work_dir
 
+# Taken from each count: this share of it, and at least DISCOUNT.
 DISCOUNT = 1.0
-BACK_OFF = 0.95  # shared weight of the continuation counts
+DISCOUNT_SHARE = 0.98
 PASSAGE_WORDS = 32
 # Of labelled rows, one in so many is left out of the first models to fit the curve, at most CURVE_ROWS in all.
 CURVE_SHARE = 5
@@ -146,12 +148,14 @@ def write_counts(labelled: DataFrame) -> DataFrame:
 
 def estimate(counts: DataFrame) -> ClassModels:
     """The models of a table of words with their counts ``toxic``, ``ordinary`` and ``after``."""
-    less = {c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) for c in ("toxic", "ordinary")}
+    less = {c: F.greatest(F.col(c) - F.greatest(F.lit(DISCOUNT), DISCOUNT_SHARE * F.col(c)), F.lit(0.0))
+            for c in ("toxic", "ordinary")}
     seen = F.col("toxic") + F.col("ordinary") > 0
-    total = counts.agg(*[F.sum(x).alias(c) for c, x in less.items()],
+    total = counts.agg(*[F.sum(c).alias(c) for c in less], *[F.sum(x).alias(f"{c}_left") for c, x in less.items()],
                        F.sum(F.when(seen, F.col("after") + 0.5)).alias("after")).first()
-    shared = BACK_OFF * (F.col("after") + 0.5) / F.lit(total.after or 1.0)
-    toxic, ordinary = ((1 - BACK_OFF) * x / F.lit(max(total[c] or 0.0, 1.0)) + shared for c, x in less.items())
+    shared = (F.col("after") + 0.5) / F.lit(total.after or 1.0)
+    size = {c: max(total[c] or 0, 1) for c in less}
+    toxic, ordinary = (x / size[c] + (1 - (total[f"{c}_left"] or 0) / size[c]) * shared for c, x in less.items())
     # Words that neither class has beyond the discount give no evidence.
     told = counts.where((F.col("toxic") > DISCOUNT) | (F.col("ordinary") > DISCOUNT)).select(
         "word", F.log(toxic / ordinary).cast("float").alias("value"),
