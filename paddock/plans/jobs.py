@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paddock import schemas
 from paddock.functions.scoring import standin_score
 from paddock.operators import (
-    asof, entrants, form, ingest, metrics, model, ranking, schedule, slots, split, standings, upsert, validation,
+    asof, chances, entrants, explain, form, ingest, metrics, model, ranking, schedule, slots, split, standings, upsert, validation,
 )
 from paddock.plans import tables, training
 from paddock.sources import csv_tables, landed, storage
@@ -54,12 +54,13 @@ def duplicate_result_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return validation.duplicate_result_keys(landed.race_results(spark, source_dir))
 
 
-def upsert_results(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current row per race and driver over everything landed, in one pass.
+def upsert_results(spark: SparkSession, source_dir: str, first: int = ingest.FIRST_SEASON,
+                   last: int = ingest.LAST_SEASON) -> DataFrame:
+    """Current row per race and driver over everything landed of a range of seasons, in one pass.
     :func:`paddock.plans.incremental.upsert_results` keeps the same table by
     merging each run's newly landed rows into the stored one."""
-    events = ingest.conventional_events(landed.event_schedule(spark, source_dir))
-    raw = ingest.season_range(landed.race_results(spark, source_dir))
+    events = ingest.conventional_events(landed.event_schedule(spark, source_dir), first, last)
+    raw = ingest.season_range(landed.race_results(spark, source_dir), first, last)
     return upsert.current_rows(ingest.typed_results(events, raw, extra=["landed_at"]))
 
 
@@ -80,6 +81,12 @@ def driver_standings(spark: SparkSession, source_dir: str) -> DataFrame:
     return standings.driver_standings(upsert_results(spark, source_dir))
 
 
+def title_chances(spark: SparkSession, source_dir: str, season: int = 2026) -> DataFrame:
+    """Each driver's chance of winning their series' championship in a running season."""
+    events = ingest.conventional_events(landed.event_schedule(spark, source_dir), season, season)
+    return chances.title_chances(upsert_results(spark, source_dir, season, season), events)
+
+
 def start_slot_skew(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drift between the start slots of training and the qualifying positions of prediction."""
     return slots.start_slot_skew(tables.first_positions(spark, source_dir), upsert_results(spark, source_dir))
@@ -294,6 +301,36 @@ def model_against_pole(spark: SparkSession, source_dir: str) -> DataFrame:
                               tables.results(spark, source_dir))
 
 
+def race_win_chances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each entrant's chance of winning, for the held-out seasons and races to come.
+
+    The model overstates chances, as winners weigh more in training.  How far its
+    odds are to be trusted is learned from the seasons before.
+    """
+    results = tables.results(spark, source_dir)
+    firsts = tables.first_positions(spark, source_dir, with_team=True)
+    race_driver = ["season", "round", "driverId"]
+    rows = firsts.drop("TeamName").join(asof.as_of_form(results, firsts), race_driver)
+    winners = results.where(F.col("position") == 1).select(*race_driver, F.lit(1).alias("won")).distinct()
+    scored = (model.win_probability(training.trained_model(spark, source_dir), rows, "p")
+              .join(winners, race_driver, "left")
+              .select(*race_driver, chances.log_odds("p").alias("log_odds"), F.coalesce("won", F.lit(0)).alias("won"))
+              .checkpoint())
+    newest = results.agg(F.max("season")).first()[0]
+    held_out = F.col("season") >= F.lit(newest) - (split.HOLDOUT_SEASONS - 1)
+    return chances.race_chances(scored.where(held_out), chances.odds_power(scored.where(~held_out)))
+
+
+def explain_top3(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much each model input raises or lowers the score of every predicted contender."""
+    rows = tables.entrant_rows(spark, source_dir).withColumnRenamed("driverId", "driver")
+    top = predict_all_races(spark, source_dir).select("season", "round", "rank", "driver")
+    typical = split.training_rows(tables.features(spark, source_dir)).agg(
+        *[F.avg(c).alias(c) for c in schemas.MODEL_INPUTS])
+    return explain.input_effects(top.join(rows, ["season", "round", "driver"]), typical,
+                                 training.trained_model(spark, source_dir), ["season", "round", "rank", "driver"])
+
+
 def walk_forward_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
     return training.walk_forward(tables.features(spark, source_dir))
 
