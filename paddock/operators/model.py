@@ -26,13 +26,13 @@ BINS = 32
 SEED = 42
 
 
-def pipeline(weight_col: str = "weight") -> Pipeline:
+def pipeline(weight_col: str = "weight", depth: int = DEPTH, step: float = STEP) -> Pipeline:
     # A missing start slot stays NaN ("keep"): trees send it to the high side of
     # every split on the slot, i.e. it reads as the back of the grid.
     assembler = VectorAssembler(inputCols=schemas.MODEL_INPUTS, outputCol="features",
                                 handleInvalid="keep")
     gbt = GBTClassifier(featuresCol="features", labelCol=schemas.LABEL, weightCol=weight_col,
-                        maxIter=TREES, maxDepth=DEPTH, stepSize=STEP, lossType="logistic",
+                        maxIter=TREES, maxDepth=depth, stepSize=step, lossType="logistic",
                         maxBins=BINS, seed=SEED)
     return Pipeline(stages=[assembler, gbt])
 
@@ -51,7 +51,8 @@ def weighted(train: DataFrame, weight) -> DataFrame:
 ROWS_PER_PARTITION = 1_000_000
 
 
-def fit(train: DataFrame, weight: float, rows_hint: int | None = None) -> PipelineModel:
+def fit(train: DataFrame, weight: float, rows_hint: int | None = None, depth: int = DEPTH,
+        step: float = STEP) -> PipelineModel:
     """Fit on training rows, cached once for the many passes boosting makes.
 
     With ``rows_hint`` (the known number of training rows) the cached input is
@@ -66,7 +67,7 @@ def fit(train: DataFrame, weight: float, rows_hint: int | None = None) -> Pipeli
         rows = rows.coalesce(target) if target < current else rows.repartition(target)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return pipeline().fit(rows)
+        return pipeline(depth=depth, step=step).fit(rows)
     finally:
         rows.unpersist()
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from paddock import schemas
 from paddock.functions.scoring import standin_score
 from paddock.operators import (
-    asof, chances, entrants, explain, form, ingest, metrics, model, ranking, schedule, slots, split, standings, upsert, validation,
+    asof, car_split, chances, entrants, explain, form, ingest, metrics, model, ranking, schedule, slots, split,
+    standings, upsert, validation,
 )
 from paddock.plans import tables, training
 from paddock.sources import csv_tables, landed, storage
@@ -87,6 +88,12 @@ def title_chances(spark: SparkSession, source_dir: str, season: int = 2026) -> D
     return chances.title_chances(upsert_results(spark, source_dir, season, season), events)
 
 
+def driver_car_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each driver would finish in an average car, and an average driver in theirs."""
+    folder = storage.new_version(f"{storage.dataset_dir(spark, source_dir)}/driver_car_split")
+    return car_split.driver_car_split(upsert_results(spark, source_dir), folder)
+
+
 def start_slot_skew(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drift between the start slots of training and the qualifying positions of prediction."""
     return slots.start_slot_skew(tables.first_positions(spark, source_dir), upsert_results(spark, source_dir))
@@ -331,6 +338,10 @@ def explain_top3(spark: SparkSession, source_dir: str) -> DataFrame:
                                  training.trained_model(spark, source_dir), ["season", "round", "rank", "driver"])
 
 
+def tune_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return training.tune_classifier(spark, source_dir)
+
+
 def walk_forward_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
     return training.walk_forward(tables.features(spark, source_dir))
 

@@ -29,6 +29,10 @@ WALK_FORWARD = ("season int, train_rows bigint, test_rows bigint, test_winners b
                 " accuracy double, roc_auc double")
 
 
+# Tree depths and learning rates that are compared, simplest first.
+SETTINGS = [(depth, rate) for depth in (2, 3, 5) for rate in (0.05, 0.1)]
+
+
 def source_fingerprint(spark: SparkSession, source_dir: str, names=INPUT_TABLES) -> str:
     """Sizes and modification times of the input tables: a model is reused only
     while its inputs are unchanged."""
@@ -46,6 +50,10 @@ def model_root(spark: SparkSession, source_dir: str) -> str:
     return f"{storage.dataset_dir(spark, source_dir)}/model"
 
 
+def tuned_root(spark: SparkSession, source_dir: str) -> str:
+    return f"{storage.dataset_dir(spark, source_dir)}/tuned_model"
+
+
 def fit_for(spark: SparkSession, source_dir: str,
             feats: DataFrame | None = None) -> tuple[PipelineModel, dict]:
     """Fit the classifier on the training seasons of a source folder.
@@ -156,6 +164,41 @@ def walk_forward(feats: DataFrame, at_once: int = 4) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
+def tune_classifier(spark: SparkSession, source_dir: str, at_once: int = 3) -> DataFrame:
+    """Compare tree depths and learning rates on the newest training seasons; refit and save the best.
+
+    The held-out seasons take no part in the choice.  Their ROC area for the refitted
+    model is reported in its commit record.  Fails without winners and others to fit
+    on or to compare by.
+    """
+    feats = tables.features(spark, source_dir).checkpoint()
+    train = split.training_rows(feats)
+    parts = {"fitting": split.training_rows(train), "validation": split.test_rows(train)}
+    rows, won = {}, {}
+    for name, part in parts.items():
+        rows[name], won[name] = part.agg(F.count("*"), F.count_if(F.col(schemas.LABEL) == 1)).first()
+        if not 0 < won[name] < rows[name]:
+            raise ValueError(f"the {name} rows need winners and others: {won[name]} of {rows[name]} rows won")
+
+    def area(setting: tuple[int, float]) -> float:
+        fitted = model.fit(parts["fitting"], (rows["fitting"] - won["fitting"]) / won["fitting"], rows["fitting"], *setting)
+        return metrics.roc_auc(model.win_probability(fitted, parts["validation"], "score")).first()["roc_auc"]
+
+    with ThreadPoolExecutor(at_once) as pool:
+        areas = dict(zip(SETTINGS, pool.map(inheritable_thread_target(spark)(area), SETTINGS)))
+    best = max(SETTINGS, key=areas.get)  # the first of equals
+    all_rows, all_won = sum(rows.values()), sum(won.values())
+    fitted = model.fit(train, (all_rows - all_won) / all_won, all_rows, *best)
+    held_out = metrics.roc_auc(model.win_probability(fitted, split.test_rows(feats), "score")).first()["roc_auc"]
+    path = storage.new_version(tuned_root(spark, source_dir))
+    model.save(fitted, path)
+    storage.commit(spark, path, {"max_depth": best[0], "learning_rate": best[1], "holdout_roc_auc": held_out,
+                                 "fingerprint": source_fingerprint(spark, source_dir)})
+    return spark.createDataFrame(
+        [(*s, rows["fitting"], rows["validation"], areas[s], int(s == best)) for s in SETTINGS],
+        "max_depth int, learning_rate double, fit_rows bigint, validation_rows bigint, roc_auc double, chosen int")
+
+
 def train_and_evaluate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit (or reuse this session's fit), save the model, write metrics, return the metrics row.
 

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from paddock.plans import jobs, tables
+from paddock.operators import model
+from paddock.plans import jobs, tables, training
+from paddock.sources import storage
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +91,40 @@ def test_holdout_by_season_adds_up(evaluation, spark, sf01):
     assert sum(r.rows for r in rows) == evaluation.test_rows
     assert sum(r.winners for r in rows) == evaluation.test_winners
     assert all(0.0 <= r.roc_auc <= 1.0 and 0.0 <= r.accuracy <= 1.0 for r in rows)
+
+
+def test_race_win_chances_are_honest(evaluation, spark, sf01):
+    got = jobs.race_win_chances(spark, sf01).cache()
+    winners = tables.results(spark, sf01).where("position = 1").select(
+        "season", "round", "driverId", F.lit(1).alias("won")).distinct()
+    races = got.join(winners, ["season", "round", "driverId"], "left").fillna(0, ["won"]).groupBy("season", "round").agg(
+        F.count("*").alias("n"), F.sum("won").alias("winners"), F.sum("win_chance").alias("all"),
+        F.sum(-F.col("won") * F.log("win_chance")).alias("surprise"),
+        F.min(F.struct(-F.col("win_chance"), "driverId", "won")).alias("first")).cache()
+    assert races.where(F.abs(F.col("all") - 1) > 1e-6).count() == 0
+    told = races.where("winners = 1").agg(
+        F.count("*"), F.avg("surprise"), F.avg(F.log("n")), -F.avg("first.col1"), F.avg("first.won")).first()
+    assert told[0] >= 200 and told[1] < told[2] and told[3] == pytest.approx(told[4], abs=0.1)
+
+
+def test_explanations_add_up(evaluation, spark, sf01):
+    got, top = jobs.explain_top3(spark, sf01).cache(), jobs.predict_all_races(spark, sf01)
+    effects = sum(F.col(c) for c in got.columns if c.endswith("_effect"))
+    both = top.join(got, ["season", "round", "rank", "driver"]).agg(
+        F.count("*"), F.max(F.abs(F.col("base") + effects - F.col("log_odds"))), F.count_distinct("base"),
+        F.max(F.abs(1 / (1 + F.exp(-F.col("log_odds"))) - F.col("win_probability")))).first()
+    assert both[0] == got.count() == top.count()
+    assert both[1] < 1e-6 and both[2] == 1 and both[3] <= 1e-4
+
+
+def test_tuning_chooses_the_best_area_and_saves_apart(spark, sf01, monkeypatch):
+    monkeypatch.setattr(model, "TREES", 4)
+    monkeypatch.setattr(training, "SETTINGS", [(2, 0.1), (3, 0.1)])
+    saved = storage.current_version(spark, training.model_root(spark, sf01))
+    rows = jobs.tune_classifier(spark, sf01).collect()
+    assert [r.chosen for r in rows] == [int(r.roc_auc == max(x.roc_auc for x in rows)) for r in rows]
+    assert min(r.roc_auc for r in rows) >= 0.8
+    assert rows[0].fit_rows + rows[0].validation_rows == jobs.split_counts(spark, sf01).first().train_rows
+    assert storage.current_version(spark, training.model_root(spark, sf01)) == saved
+    info = storage.commit_info(spark, storage.current_version(spark, training.tuned_root(spark, sf01)))
+    assert info["holdout_roc_auc"] >= 0.8
