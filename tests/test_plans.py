@@ -1,6 +1,10 @@
 """Physical plans: filters reach the scan, columns are pruned, no Python in the
 hot path of the feature job, and one window node serves all driver form."""
 
+import re
+
+import pytest
+
 from paddock.plans import jobs
 
 
@@ -50,3 +54,20 @@ def test_form_and_metrics_run_without_python_and_split_a_team_in_every_race(spar
         assert "Python" not in plan and "InPandas" not in plan and "InArrow" not in plan, job.__name__
     assert "hashpartitioning(constructorId#" in (plan := _plan(jobs.constructor_form(spark, sf001)))
     assert "block#" in plan
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Joins as they are planned for tables too large to send to every task."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_result_rows_are_not_shuffled_by_team(spark, sf001, no_broadcast):
+    plan = _plan(jobs.build_features(spark, sf001))
+    assert len(re.findall(r"Arguments: hashpartitioning\(driverId#", plan)) == 1
+    # Only the totals of teams are.
+    assert len(re.findall(r"Arguments: hashpartitioning\(season#\d+, round#\d+, constructorId#", plan)) <= 1
