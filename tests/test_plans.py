@@ -71,3 +71,8 @@ def test_result_rows_are_not_shuffled_by_team(spark, sf001, no_broadcast):
     assert len(re.findall(r"Arguments: hashpartitioning\(driverId#", plan)) == 1
     # Only the totals of teams are.
     assert len(re.findall(r"Arguments: hashpartitioning\(season#\d+, round#\d+, constructorId#", plan)) <= 1
+
+
+def test_as_of_form_sorts_each_driver_once(spark, sf001, no_broadcast):
+    plan = _plan(jobs.as_of_form(spark, sf001))
+    assert len(re.findall(r"Arguments: \[driverId#\d+ ASC NULLS FIRST", plan)) == 1
