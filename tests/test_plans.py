@@ -76,3 +76,9 @@ def test_result_rows_are_not_shuffled_by_team(spark, sf001, no_broadcast):
 def test_as_of_form_sorts_each_driver_once(spark, sf001, no_broadcast):
     plan = _plan(jobs.as_of_form(spark, sf001))
     assert len(re.findall(r"Arguments: \[driverId#\d+ ASC NULLS FIRST", plan)) == 1
+
+
+def test_first_positions_are_shuffled_once_and_not_grouped_before(spark, sf001):
+    plan = _plan(jobs.first_qualifying_position(spark, sf001))
+    assert len(re.findall(r"Arguments: hashpartitioning\(", plan)) == 1
+    assert plan.count("hashpartitioning(season#") == 1 and "SortAggregate" not in plan
