@@ -2,9 +2,11 @@
 hot path of the feature job, and one window node serves all driver form."""
 
 import re
+import shutil
 
 import pytest
 
+from paddock.operators import model
 from paddock.plans import jobs
 
 
@@ -82,3 +84,11 @@ def test_first_positions_are_shuffled_once_and_not_grouped_before(spark, sf001):
     plan = _plan(jobs.first_qualifying_position(spark, sf001))
     assert len(re.findall(r"Arguments: hashpartitioning\(", plan)) == 1
     assert plan.count("hashpartitioning(season#") == 1 and "SortAggregate" not in plan
+
+
+def test_training_table_is_built_once_for_fit_and_predictions(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(model, "TREES", 2)
+    source = shutil.copytree(sf001, tmp_path / "landed")  # a folder without a saved model
+    top = jobs.predict_top3(spark, str(source))
+    assert "race_results" not in _plan(top)  # what was built for the fit is read again
+    assert top.count() > 0
