@@ -71,8 +71,8 @@ def no_broadcast(spark):
 def test_result_rows_are_not_shuffled_by_team(spark, sf001, no_broadcast):
     plan = _plan(jobs.build_features(spark, sf001))
     assert len(re.findall(r"Arguments: hashpartitioning\(driverId#", plan)) == 1
-    # Only the totals of teams are.
-    assert len(re.findall(r"Arguments: hashpartitioning\(season#\d+, round#\d+, constructorId#", plan)) <= 1
+    by_team = re.findall(r"Input \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(season#\d+, round#\d+, constructorId#", plan)
+    assert not any("driverId#" in columns for columns in by_team)  # only the totals of teams are
 
 
 def test_as_of_form_sorts_each_driver_once(spark, sf001, no_broadcast):
