@@ -112,3 +112,14 @@ def test_team_mates_share_team_form(spark, sf001):
               .groupBy("season", "round", "constructorId")
               .agg(F.countDistinct("constructor_form_points").alias("n")))
     assert spread.where(F.col("n") > 1).count() == 0
+
+
+def test_form_is_the_same_without_calendar_columns(spark, sf001):
+    """Also where a race is listed twice, so that starts differ in these columns only."""
+    from paddock.plans import tables
+    results = tables.results(spark, sf001).where("season < 2021")
+    twice = results.unionByName(results.where("season = 2020").withColumn("circuitId", F.lit("Elsewhere")))
+    whole, brief = (form.build_features(df, mark_latest=True).cache() for df in (twice, twice.drop(*schemas.CALENDAR_COLUMNS)))
+    columns = [c for c in brief.columns if c != "is_latest_start"]
+    for a, b in ((whole.select(columns), brief.select(columns)), (form.latest_driver_form(whole), form.latest_driver_form(brief))):
+        assert a.count() == b.count() > 0 and a.exceptAll(b).isEmpty()

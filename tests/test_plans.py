@@ -75,6 +75,16 @@ def test_result_rows_are_not_shuffled_by_team(spark, sf001, no_broadcast):
     assert not any("driverId#" in columns for columns in by_team)  # only the totals of teams are
 
 
+def test_names_of_races_are_not_sent_with_every_start(spark, sf001):
+    for job in (jobs.entrant_features, jobs.latest_driver_form, jobs.holdout_roc_auc):
+        assert "Location:string" not in _plan(job(spark, sf001)), job.__name__
+
+
+def test_known_drivers_are_found_without_their_form(spark, sf001):
+    for job in (jobs.dropped_entrants, jobs.races_without_known_entrants):
+        assert ") Window" not in _plan(job(spark, sf001)), job.__name__
+
+
 def test_as_of_form_sorts_each_driver_once(spark, sf001, no_broadcast):
     plan = _plan(jobs.as_of_form(spark, sf001))
     assert len(re.findall(r"Arguments: \[driverId#\d+ ASC NULLS FIRST", plan)) == 1
