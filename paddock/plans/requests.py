@@ -29,7 +29,8 @@ def _first_answerable(spark: SparkSession, source_dir: str) -> tuple[int, str]:
     """Season and race name of the first request that can be answered."""
     requests = landed.prediction_requests(spark, source_dir)
     races = tables.resolved_requests(spark, source_dir).groupBy("request_id", "season").agg(F.min("round").alias("round"))
-    known = tables.entrant_rows(spark, source_dir).select("season", "round").distinct()
+    known = (tables.first_positions(spark, source_dir).join(tables.known_drivers(spark, source_dir), "driverId", "left_semi")
+             .select("season", "round"))
     found = (races.join(known, ["season", "round"], "left_semi").join(requests.select("request_id", "race_name"), "request_id")
              .orderBy("request_id").select("season", "race_name").first())
     if found is None:
@@ -76,7 +77,7 @@ def answer_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     requests = landed.prediction_requests(spark, source_dir)
     races = tables.resolved_requests(spark, source_dir).select("request_id", "round")
-    stored = tables.snapshot(spark, source_dir).select("driverId", F.lit(1).alias("known"))
+    stored = tables.known_drivers(spark, source_dir).withColumn("known", F.lit(1))
     race = ["season", "round"]
     entered = (tables.first_positions(spark, source_dir).join(stored, "driverId", "left")
                .groupBy(*race).agg(F.count("*").alias("entrants"), F.count("known").alias("known_entrants")))
