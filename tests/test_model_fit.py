@@ -35,3 +35,18 @@ def test_a_missing_start_slot_is_the_back_of_the_grid(starts, monkeypatch):
         F.explode(F.array(F.lit(1), F.lit(99), F.lit(None).cast("int"))).alias("grid"), *schemas.MODEL_INPUTS[1:])
     first, last, missing = (r.p for r in model.win_probability(fitted, asked, "p").collect())
     assert first > last == missing
+
+
+def test_ranges_are_summarised_once_a_core(spark, starts):
+    """However many partitions the rows have: a single task merges the summaries."""
+    sc = spark.sparkContext
+    many = starts.repartition(8 * sc.defaultParallelism)
+    sc.setJobGroup("ranges", "test")
+    try:
+        model.input_ranges(many)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    seen = sc.statusTracker()
+    stages = {s for job in seen.getJobIdsForGroup("ranges") for s in seen.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for info in map(seen.getStageInfo, stages) if info]
+    assert tasks and max(tasks) <= sc.defaultParallelism
